@@ -384,7 +384,7 @@ WITH o AS (
                 OR rated_at - lag(rated_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
   FROM ratings WHERE rated_at IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)
 ), s AS (
-  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY rated_at ROWS UNBOUNDED PRECEDING) AS sid FROM o
+  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY rated_at) AS sid FROM o
 )
 SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end,
        count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies
