@@ -94,3 +94,34 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+class Materializer:
+    """Writes intermediate tables to the shared work folder to cut lineage.
+
+    Each ``save`` runs the plan once, stores it as Parquet under a fresh folder
+    and returns a DataFrame reading it, so later iterations start from files
+    rather than from a growing plan; a lost executor costs a re-read, not a
+    recomputation. ``release`` deletes the tables this object wrote, except the
+    ones it is told to keep.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = new_run_dir(spark, name)
+        self.n = 0
+        self.paths: list[str] = []
+
+    def save(self, df):
+        path = f"{self.base}/t{self.n:05d}"
+        self.n += 1
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, keep: int = 0) -> None:
+        """Delete all but the ``keep`` most recent tables written by this object."""
+        drop = self.paths[: len(self.paths) - keep] if keep else self.paths
+        for p in drop:
+            remove_own_dir(self.spark, p)
+        self.paths = self.paths[len(drop):]
