@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import release_year, utc_month
+from reelstats.plans.catalogue import RELEASE_DATE_SQL
 from reelstats.sources import tables
 
 
@@ -286,6 +287,12 @@ def genres_per_movie(movie_genres: DataFrame) -> DataFrame:
     )
 
 
+GENRES_PER_MOVIE_SQL = """
+SELECT movie_id, list_sort(list_distinct(list(genre))) AS genres, count(*) AS n_rows
+FROM movie_genres GROUP BY movie_id
+"""
+
+
 def genre_rating_histogram(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per (genre, rating value): number of (non-null rating, genre membership) pairs."""
     per_value = (
@@ -448,6 +455,14 @@ def rating_stats_by_release_year(ratings: DataFrame, movies: DataFrame) -> DataF
     )
 
 
+RATING_STATS_BY_RELEASE_YEAR_SQL = f"""
+WITH y AS (SELECT DISTINCT movie_id, CAST(year({RELEASE_DATE_SQL}) AS INTEGER) AS year FROM movies
+           WHERE ({RELEASE_DATE_SQL}) IS NOT NULL)
+SELECT y.year, count(DISTINCT r.movie_id) AS n_movies, count(*) AS n_ratings, avg(r.rating) AS mean_rating
+FROM ratings r JOIN y ON r.movie_id = y.movie_id GROUP BY y.year
+"""
+
+
 def approx_distinct_raters_per_genre(ratings: DataFrame, movie_genres: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct users per genre, from mergeable HyperLogLog sketches.
 
