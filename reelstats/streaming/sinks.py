@@ -121,7 +121,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     The table may be a folder of Parquet files (``root/name.parquet/``), which new
     files join as they arrive, or a single file ``root/name.parquet``.
     """
-    reader = spark.readStream.schema(tables.SCHEMAS[name])
+    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = tables.table_path(root, name)
