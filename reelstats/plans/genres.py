@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import release_year, utc_month
+from reelstats.operators.joins import has_at_most
+from reelstats.session import Materializer
 from reelstats.plans.catalogue import RELEASE_DATE_SQL
 from reelstats.sources import tables
 
@@ -80,14 +82,14 @@ def user_movie_stats(ratings: DataFrame) -> DataFrame:
 
 def genre_user_stats(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per (genre, user): number of rating-bridge pairs, lowest and highest non-null rating."""
-    um = user_movie_stats(ratings)
+    rated = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
     return (
-        um.join(genre_weights(movie_genres), "movie_id")
+        rated.join(genre_weights(movie_genres), "movie_id")
         .groupBy("genre", "user_id")
         .agg(
-            F.sum(F.col("c") * F.col("gw")).cast("long").alias("n_ratings"),
-            F.min("lo").alias("min_rating"),
-            F.max("hi").alias("max_rating"),
+            F.sum("gw").cast("long").alias("n_ratings"),
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
         )
     )
 
@@ -130,13 +132,17 @@ def _extreme_structs(hi: str = "hi", lo: str = "lo"):
 
 
 def _pairs_with_catalogue(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
-    """(user, movie) statistics joined to the bridge multiplicities and catalogue representatives.
+    """Rating rows joined to the bridge multiplicities and catalogue representatives.
 
-    The two per-movie dimension tables are joined first, so the reduced rating
-    table is joined once.
+    The two per-movie dimension tables are joined first, so the rating log is
+    joined once. Each row carries ``c = 1`` and its rating as both ``hi`` and
+    ``lo``, the shape the per-(genre, user) reductions expect.
     """
     dims = genre_weights(movie_genres).join(movie_representatives(movies), "movie_id", "left")
-    return user_movie_stats(ratings).join(dims, "movie_id")
+    rated = ratings.where(F.col("user_id").isNotNull()).select(
+        "user_id", "movie_id", F.lit(1).alias("c"), F.col("rating").alias("hi"), F.col("rating").alias("lo")
+    )
+    return rated.join(dims, "movie_id")
 
 
 def genre_user_extremes(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
@@ -185,31 +191,54 @@ LEFT JOIN w ON w.genre = c.genre AND w.user_id = c.user_id AND w.rn = 1
 
 
 def top_reviewer_by_genre(
-    ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame, count_after_join: bool = False
+    ratings: DataFrame,
+    movie_genres: DataFrame,
+    movies: DataFrame,
+    count_after_join: bool = False,
+    max_broadcast_leaders: int = 100_000,
 ) -> DataFrame:
     """Per genre, the most active user with their best and worst rated movie there.
 
-    1. Reduce ratings per (user, movie), join bridge multiplicities and catalogue
-       representatives, and count pairs per (genre, user). With
-       ``count_after_join`` each pair counts once per catalogue row of its movie.
+    1. Count pairs per (genre, user): each rating row joins its movie's bridge
+       multiplicities and a hash aggregate sums them. With ``count_after_join``
+       each pair counts once per catalogue row of its movie.
     2. Keep the users at the genre's maximum count (all ties): the maximum is a
        per-genre aggregate joined back, not a window over a whole genre.
-    3. For those users only, take the best and worst candidate.
+    3. Write the leaders to the work folder. Cut the rating log to the leaders'
+       users with a semi join (broadcast when a bounded count of the written
+       leaders proves them few, a shuffle join otherwise) and take the best and
+       worst candidate of each leader from those rows only.
     4. Choose one user per genre: higher best rating, higher best popularity,
        lower worst rating, higher worst popularity, then lower user id.
-
-    Steps 1 and 3 read the same reduced table, whose shuffle Spark reuses.
     """
-    rows = _pairs_with_catalogue(ratings, movie_genres, movies)
-    weight = F.col("c") * F.col("gw")
+    rated = ratings.where(F.col("user_id").isNotNull())
+    weights = genre_weights(movie_genres)
+    reps = movie_representatives(movies)
+    weight = F.col("gw")
     if count_after_join:
-        weight = weight * F.coalesce(F.col("n_cat"), F.lit(0))
-    counts = rows.groupBy("genre", "user_id").agg(F.sum(weight).cast("long").alias("n_ratings"))
+        weights = weights.join(reps.select("movie_id", "n_cat"), "movie_id")
+        weight = weight * F.col("n_cat")
+    counts = (
+        rated.select("user_id", "movie_id")
+        .join(weights, "movie_id")
+        .groupBy("genre", "user_id")
+        .agg(F.sum(weight).cast("long").alias("n_ratings"))
+    )
     top = counts.groupBy("genre").agg(F.max("n_ratings").alias("n_ratings"))
-    leaders = counts.join(top, ["genre", "n_ratings"]).where(F.col("n_ratings") > 0)
+    leaders = Materializer(ratings.sparkSession, "leaders").save(
+        counts.join(top, ["genre", "n_ratings"]).where(F.col("n_ratings") > 0)
+    )
+    small = has_at_most(leaders, max_broadcast_leaders)
+    leader_users = leaders.select("user_id").distinct()
+    leader_pairs = leaders.select("genre", "user_id")
+    if small:
+        leader_users, leader_pairs = F.broadcast(leader_users), F.broadcast(leader_pairs)
+    um = user_movie_stats(rated.join(leader_users, "user_id", "left_semi"))
+    dims = weights.select("movie_id", "genre").join(reps.select("movie_id", "rep"), "movie_id", "left")
     best, worst = _extreme_structs()
     ext = (
-        rows.join(leaders.select("genre", "user_id"), ["genre", "user_id"])
+        um.join(dims, "movie_id")
+        .join(leader_pairs, ["genre", "user_id"], "left_semi")
         .groupBy("genre", "user_id")
         .agg(F.max(best).alias("b"), F.max(worst).alias("w"))
         .where(F.col("b").isNotNull())
