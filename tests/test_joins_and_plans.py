@@ -104,8 +104,8 @@ def test_sample_join_broadcasts_the_sample(spark, small_root):
     assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
 
 
-def test_top_reviewer_reuses_the_reduced_ratings(spark, small_root):
+def test_top_reviewer_cuts_ratings_to_leaders_by_broadcast(spark, small_root):
     df = genres.top_reviewer_by_genre_job(spark, small_root)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+    plan = _plan(df)
+    assert "BroadcastHashJoin [user_id" in plan and "LeftSemi" in plan
