@@ -353,7 +353,7 @@ def stream_weekly_top_movies_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_top_movies(spark, root, new_run_dir(spark, "stream_weekly"))
 
 
-# Reference SQL (DuckDB) for the final result of each stream over a whole table.
+# Expected-result SQL (DuckDB) for the final result of each stream over a whole table.
 
 STREAM_RATINGS_VALIDATE_SQL = """
 SELECT user_id, movie_id, rating, rated_at FROM ratings
