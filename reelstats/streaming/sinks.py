@@ -7,6 +7,7 @@ and skips an existing one gives exactly-once output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,7 @@ class SnapshotSink:
         final = f"{self.path}/{_version_name(batch_id)}"
         if path_exists(spark, final):
             return
-        staging = f"{final}.staging"
-        if path_exists(spark, staging):
-            remove_own_dir(spark, staging)
+        staging = f"{final}.staging-{uuid.uuid4().hex[:12]}"
         self.transform(batch).write.mode("errorifexists").parquet(staging)
         publish(spark, staging, final)
         for old in self._written:
@@ -92,9 +91,7 @@ class UpsertSink:
         if prev is not None:
             old = spark.read.schema(self.schema).parquet(prev)
             merged = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols).unionByName(updates)
-        staging = f"{final}.staging"
-        if path_exists(spark, staging):
-            remove_own_dir(spark, staging)
+        staging = f"{final}.staging-{uuid.uuid4().hex[:12]}"
         merged.repartition(*self.keys).sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(staging)
         publish(spark, staging, final)
         for old_path in self._written:
