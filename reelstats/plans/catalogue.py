@@ -116,6 +116,11 @@ FROM movies
 """
 
 
+def titles_containing(movies: DataFrame, text: str = ",") -> DataFrame:
+    """Catalogue rows whose title contains ``text`` literally (by default, titles with a comma)."""
+    return movies.where(F.col("title").contains(text))
+
+
 def movies_in_genre(movies: DataFrame, movie_genres: DataFrame, genre: str = "Drama") -> DataFrame:
     """Catalogue rows of the movies listed under ``genre`` (exact match).
 

@@ -28,6 +28,15 @@ FROM (SELECT user_id, avg(rating) AS m FROM {ratings} WHERE user_id IS NOT NULL
 """
 
 
+# All ratings of the 100-row genre sample, as a comma join with the key in WHERE;
+# Catalyst turns it into an equi-join.
+SAMPLE_RATINGS_COMMA_JOIN_SPARK_SQL = """
+SELECT s.movie_id, s.genre, r.user_id, r.rating, r.rated_at
+FROM (SELECT movie_id, genre FROM {movie_genres} ORDER BY movie_id, genre LIMIT 100) s, {ratings} r
+WHERE s.movie_id = r.movie_id
+"""
+
+
 def run_sql(spark: SparkSession, statement: str, **named: DataFrame) -> DataFrame:
     """Run a Spark SQL statement whose ``{name}`` placeholders are the given DataFrames."""
     return spark.sql(statement, **named)
@@ -44,3 +53,12 @@ def genre_rating_stats_sql_job(spark: SparkSession, root: str) -> DataFrame:
 
 def share_of_users_above_sql_job(spark: SparkSession, root: str) -> DataFrame:
     return run_sql(spark, SHARE_OF_USERS_ABOVE_SPARK_SQL, ratings=tables.ratings(spark, root))
+
+
+def genre_sample_rating_join_sql_job(spark: SparkSession, root: str) -> DataFrame:
+    return run_sql(
+        spark,
+        SAMPLE_RATINGS_COMMA_JOIN_SPARK_SQL,
+        ratings=tables.ratings(spark, root),
+        movie_genres=tables.movie_genres(spark, root),
+    )

@@ -150,3 +150,21 @@ def split_rating_lines(lines: DataFrame) -> DataFrame:
         double_or_null(piece(2)).alias("rating"),
         F.size(pieces).cast("int").alias("n_fields"),
     )
+
+
+def read_delimited(spark, path: str, schema, sep: str = ",") -> DataFrame:
+    """Read text lines split at ``sep`` (no quoting) into the fields of ``schema``.
+
+    Field ``i`` of the schema takes piece ``i`` of the line; a missing piece or
+    one that does not convert to the field's type becomes null. Extra pieces are
+    ignored. The separator is taken literally.
+    """
+    import re
+
+    pieces = F.split(F.col("value"), re.escape(sep), -1)
+    cols = []
+    for i, field in enumerate(schema.fields):
+        piece = F.get(pieces, i)
+        value = piece if field.dataType.simpleString() == "string" else piece.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return spark.read.text(path).select(*cols)

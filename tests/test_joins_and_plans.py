@@ -109,3 +109,30 @@ def test_top_reviewer_cuts_ratings_to_leaders_by_broadcast(spark, small_root):
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin [user_id" in plan and "LeftSemi" in plan
+
+
+def test_sample_join_strategies_agree(spark, small_root):
+    sample = bridge.genre_sample(tables.movie_genres(spark, small_root))
+    r = tables.ratings(spark, small_root)
+    a = bridge.genre_sample_rating_join(sample, r, "broadcast")
+    b = bridge.genre_sample_rating_join(sample, r, "repartition")
+    assert "SortMergeJoin" in _plan(b)
+    assert bag(a.collect()) == bag(b.collect())
+
+
+def test_read_delimited_and_titles(spark, tmp_path):
+    from reelstats.sources.lines import read_delimited
+
+    # made-up delimited lines: a short line, a bad number and an extra field
+    path = tmp_path / "lines.txt"
+    path.write_text("1|2|3.5\n4|x\n5|6|7|extra\n")
+    got = bag(read_delimited(spark, str(path), _three(), "|").collect())
+    assert got == bag([(1, 2, 3.5), (4, None, None), (5, 6, 7.0)])
+    movies = spark.createDataFrame([(1, "A, B"), (2, "C")], "movie_id long, title string")
+    assert [r[0] for r in catalogue.titles_containing(movies).collect()] == [1]
+
+
+def _three():
+    from pyspark.sql import types as T
+
+    return T.StructType(tables.RATINGS_SCHEMA.fields[0:3])
