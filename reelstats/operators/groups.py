@@ -37,12 +37,7 @@ def top_per_group(
     okey = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
     if ties == "all":
         best = df.groupBy(*keys).agg(F.max(okey).alias("__best"))
-        return (
-            df.withColumn("__o", okey)
-            .join(best, keys)
-            .where(F.col("__o").eqNullSafe(F.col("__best")))
-            .drop("__o", "__best")
-        )
+        return df.join(best, keys).where(okey.eqNullSafe(F.col("__best"))).select(*df.columns)
     if ties == "one":
         rest = [c for c in df.columns if c not in keys]
         packed = F.struct(okey.alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r"))

@@ -22,13 +22,15 @@ RELEASE_DATE_SQL = (
 
 
 def _dated_money(movies: DataFrame) -> DataFrame:
-    """Catalogue rows with a release year, cost not 0 and revenue not 0."""
-    return (
-        movies.where((F.col("cost") != 0) & (F.col("revenue") != 0))
-        .withColumn("year", release_year("released"))
-        .where(F.col("year").isNotNull())
-        .withColumn("profit_pct", profit_pct("cost", "revenue"))
-    )
+    """Catalogue rows with a release year, cost not 0 and revenue not 0.
+
+    One projection and one filter; the money predicates still reach the scan.
+    """
+    return movies.select(
+        *movies.columns,
+        release_year("released").alias("year"),
+        profit_pct("cost", "revenue").alias("profit_pct"),
+    ).where((F.col("cost") != 0) & (F.col("revenue") != 0) & F.col("year").isNotNull())
 
 
 def movie_profit(movies: DataFrame) -> DataFrame:
