@@ -136,3 +136,38 @@ def _three():
     from pyspark.sql import types as T
 
     return T.StructType(tables.RATINGS_SCHEMA.fields[0:3])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_grouped_join_job_matches_brute_force(spark, data_dir, scale):
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    root = os.path.join(data_dir, scale)
+    big = pq.read_table(tables.table_path(root, "ratings")).to_pylist()
+    small = pq.read_table(tables.table_path(root, "movie_genres")).to_pylist()
+    by_key = defaultdict(list)
+    for s in small:
+        if s["movie_id"] is not None:
+            by_key[s["movie_id"]].append(s)
+
+    def order(pair):
+        b, s = pair
+
+        def k(v):
+            return (v is not None, v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v is not None else v)
+
+        return (k(b["user_id"]), k(b["rated_at"]), k(b["rating"]), k(s["genre"]))
+
+    expected = defaultdict(list)
+    for b in big:
+        for s in by_key.get(b["movie_id"], []):
+            expected[b["movie_id"]].append((b, s))
+    rows = bridge.ratings_movie_grouped_join_job(spark, root).collect()
+    assert {r["movie_id"] for r in rows} == set(expected)
+    for r in rows:
+        want = [(p[0]["user_id"], p[0]["rating"], p[1]["genre"]) for p in sorted(expected[r["movie_id"]], key=order)]
+        got = [(p["big"]["user_id"], p["big"]["rating"], p["small"]["genre"]) for p in r["pairs"]]
+        assert got == want and r["n_pairs"] == len(want)
