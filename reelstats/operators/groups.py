@@ -15,11 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def desc_nulls_last(c: Column) -> list[Column]:
-    """Order fields for ``max``: higher values win and a null loses to any value."""
-    return [c.isNotNull(), c]
-
-
 def top_per_group(
     df: DataFrame,
     keys: Sequence[str],
@@ -50,7 +45,13 @@ def head_sample(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> Data
     return df.orderBy(*order_by).limit(n)
 
 
-def collect_rows(df: DataFrame, key: str, value: str, distinct: bool = True) -> DataFrame:
-    """Per key, the sorted list of (distinct) values and the number of rows."""
+def collect_rows(df: DataFrame, key: str, value: str, distinct: bool = True, name: str | None = None) -> DataFrame:
+    """Per key, the sorted list of (distinct) values and the number of rows.
+
+    Meant for keys with few values each (a movie's genres); the list of one key
+    is one value.
+    """
     agg = F.collect_set(value) if distinct else F.collect_list(value)
-    return df.groupBy(key).agg(F.sort_array(agg).alias(f"{value}s"), F.count(F.lit(1)).alias("n_rows"))
+    return df.groupBy(key).agg(
+        F.sort_array(agg).alias(name or f"{value}s"), F.count(F.lit(1)).cast("long").alias("n_rows")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import release_year, utc_month
+from reelstats.operators.groups import collect_rows
 from reelstats.operators.joins import has_at_most
 from reelstats.session import Materializer
 from reelstats.plans.catalogue import RELEASE_DATE_SQL
@@ -311,9 +312,7 @@ TOP_REVIEWER_BY_GENRE_AFTER_JOIN_SQL = _top_reviewer_sql(
 
 def genres_per_movie(movie_genres: DataFrame) -> DataFrame:
     """Per movie id of the bridge: its sorted distinct genres and its number of bridge rows."""
-    return movie_genres.groupBy("movie_id").agg(
-        F.sort_array(F.collect_set("genre")).alias("genres"), F.count(F.lit(1)).alias("n_rows")
-    )
+    return collect_rows(movie_genres, "movie_id", "genre", distinct=True, name="genres")
 
 
 GENRES_PER_MOVIE_SQL = """

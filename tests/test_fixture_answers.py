@@ -115,3 +115,11 @@ def test_genre_user_extremes_null_popularity_loses(spark):
     rat = spark.createDataFrame([(5, 1, 3.0, None), (5, 2, 3.0, None)], tables.RATINGS_SCHEMA)
     row = genres.genre_user_extremes(rat, bridge_rows, movies).first()
     assert (row["best_title"], row["worst_title"]) == ("B", "B")
+
+
+def test_audit_operators(t):
+    from reelstats.operators.audits import count_keys, duplicate_keys
+
+    assert count_keys(t["movie_genres"], "movie_id").first()[0] == 9
+    assert bag(duplicate_keys(t["movies"], ["movie_id"]).collect()) == [(8, 2)]
+    assert duplicate_keys(t["ratings"], ["user_id", "movie_id"]).count() == 0
