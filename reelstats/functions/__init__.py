@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All are built-in Spark expressions."""
 
-from reelstats.functions.columns import (  # noqa: F401
+from reelstats.functions.columns import (
     period,
     profit_pct,
     release_date,
@@ -9,3 +9,5 @@ from reelstats.functions.columns import (  # noqa: F401
     utc_month,
     word_count,
 )
+
+__all__ = ["period", "profit_pct", "release_date", "release_year", "utc_day", "utc_month", "word_count"]
