@@ -31,8 +31,10 @@ def top_per_group(
     keys = list(keys)
     okey = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
     if ties == "all":
-        best = df.groupBy(*keys).agg(F.max(okey).alias("__best"))
-        return df.join(best, keys).where(okey.eqNullSafe(F.col("__best"))).select(*df.columns)
+        # One order column: a plain max is a hash aggregate; a struct needs a sort-based one.
+        key = order[0] if len(order) == 1 else okey
+        best = df.groupBy(*keys).agg(F.max(key).alias("__best"))
+        return df.join(best, keys).where(key.eqNullSafe(F.col("__best"))).select(*df.columns)
     if ties == "one":
         rest = [c for c in df.columns if c not in keys]
         packed = F.struct(okey.alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r"))

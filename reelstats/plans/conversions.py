@@ -46,15 +46,23 @@ def convert_movie_lines(spark: SparkSession, movie_lines: DataFrame, out: str) -
 
 
 def csv_to_parquet(
-    spark: SparkSession, src: str, dst: str, names: list[str] | None = None, text_columns=()
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    names: list[str] | None = None,
+    text_columns=(),
+    schema=None,
 ) -> DataFrame:
-    """Convert a headerless CSV table to Parquet with inferred column types.
+    """Convert a headerless CSV table to Parquet, with a fixed ``schema`` or inferred types.
 
     Writes to a staging folder and publishes it as ``dst`` by one rename; an
     existing ``dst`` is left untouched and returned.
     """
     if not path_exists(spark, dst):
-        df = csv.read_csv_inferred(spark, src, names, text_columns)
+        if schema is not None:
+            df = csv.read_csv(spark, src, schema)
+        else:
+            df = csv.read_csv_inferred(spark, src, names, text_columns)
         staging = f"{dst}.staging-{new_run_dir(spark, 'x').rsplit('-', 1)[-1]}"
         df.write.mode("errorifexists").parquet(staging)
         publish(spark, staging, dst)
