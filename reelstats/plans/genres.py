@@ -207,8 +207,9 @@ def top_reviewer_by_genre(
        per-genre aggregate joined back, not a window over a whole genre.
     3. Write the leaders to the work folder. Cut the rating log to the leaders'
        users with a semi join (broadcast when a bounded count of the written
-       leaders proves them few, a shuffle join otherwise) and take the best and
-       worst candidate of each leader from those rows only.
+       leaders proves them few, a shuffle join otherwise), join those rows to the
+       raw bridge and catalogue rows and take each leader's best and worst
+       candidate; the catalogue is not reduced as a whole.
     4. Choose one user per genre: higher best rating, higher best popularity,
        lower worst rating, higher worst popularity, then lower user id.
     """
@@ -234,15 +235,21 @@ def top_reviewer_by_genre(
     leader_pairs = leaders.select("genre", "user_id")
     if small:
         leader_users, leader_pairs = F.broadcast(leader_users), F.broadcast(leader_pairs)
-    um = user_movie_stats(rated.join(leader_users, "user_id", "left_semi"))
-    dims = weights.select("movie_id", "genre").join(reps.select("movie_id", "rep"), "movie_id", "left")
+    # Leaders' rated rows only, joined to their raw bridge and catalogue rows: a
+    # repeated bridge row or catalogue row cannot change a maximum, so neither
+    # table needs to be reduced first.
+    cand = (
+        rated.where(F.col("rating").isNotNull())
+        .join(leader_users, "user_id", "left_semi")
+        .select("user_id", "movie_id", F.col("rating").alias("hi"), F.col("rating").alias("lo"))
+        .join(movie_genres.select("movie_id", "genre"), "movie_id")
+        .join(leader_pairs, ["genre", "user_id"], "left_semi")
+        .join(movies.select("movie_id", F.struct("popularity", "title").alias("rep")), "movie_id")
+    )
     best, worst = _extreme_structs()
     ext = (
-        um.join(dims, "movie_id")
-        .join(leader_pairs, ["genre", "user_id"], "left_semi")
-        .groupBy("genre", "user_id")
+        cand.groupBy("genre", "user_id")
         .agg(F.max(best).alias("b"), F.max(worst).alias("w"))
-        .where(F.col("b").isNotNull())
         .join(leaders, ["genre", "user_id"])
     )
     order = F.struct(
