@@ -1,11 +1,14 @@
 """Jobs that relate the rating log to genres through the genre bridge.
 
-Shape shared by every job here: the rating log is first reduced by a partial
-aggregation keyed by movie (or by user and movie), the bridge is reduced to one
-row per (movie, genre) with its multiplicity, and only then are the two joined
-on ``movie_id``. The join therefore never sees a hot movie's raw rows, and the
-multiplicity keeps the "repeats multiply" semantics exact without materialising
-repeated pairs. Genres are compared exactly as stored (case and spaces matter).
+The bridge is reduced to one row per (movie, genre) with its multiplicity, so
+"repeats multiply" stays exact without materialising repeated pairs. Where the
+result is per movie and genre (means, histograms, top-rated), the rating log is
+reduced per movie by a partial aggregation before the join, so the join never
+sees a hot movie's raw rows. Where the result is per (genre, user), raw rating
+rows join the reduced bridge (broadcast when it is small; otherwise a sort-merge
+join whose hot-movie partition adaptive execution splits) and a partial
+aggregate per (genre, user) follows in the same task. Genres are compared
+exactly as stored (case and spaces matter).
 """
 
 from __future__ import annotations
@@ -72,15 +75,6 @@ GROUP BY g.genre ORDER BY g.genre
 """
 
 
-def user_movie_stats(ratings: DataFrame) -> DataFrame:
-    """Per (user_id, movie_id): rows, highest and lowest non-null rating."""
-    return (
-        ratings.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("c"), F.max("rating").alias("hi"), F.min("rating").alias("lo"))
-    )
-
-
 def genre_user_stats(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per (genre, user): number of rating-bridge pairs, lowest and highest non-null rating."""
     rated = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
