@@ -55,6 +55,7 @@ def ratings_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigg
     """
     parsed = lines.parse_rating_lines(table_stream(spark, root, "rating_lines", max_files_per_trigger))
     run_until_caught_up(
+        spark,
         _append(parsed.where("valid").select(*RATING_COLUMNS), out, "rows"),
         _append(parsed.where(~F.col("valid")).select(*QUARANTINE_LINES), out, "quarantine"),
     )
@@ -86,6 +87,7 @@ def ratings_validate(spark: SparkSession, root: str, out: str, max_files_per_tri
     stream = table_stream(spark, root, "ratings", max_files_per_trigger)
     checked = stream.join(ids, "movie_id", "left").withColumn("reason", rating_problem(F.col("rating"), F.col("known")))
     run_until_caught_up(
+        spark,
         _append(checked.where(F.col("reason").isNull()).select(*RATING_COLUMNS), out, "rows"),
         _append(checked.where(F.col("reason").isNotNull()).select(*RATING_COLUMNS, "reason"), out, "quarantine"),
     )
@@ -99,7 +101,7 @@ def ratings_dedup(spark: SparkSession, root: str, out: str, max_files_per_trigge
     appended to ``<out>/rows`` however late their event time.
     """
     stream = table_stream(spark, root, "ratings", max_files_per_trigger)
-    run_until_caught_up(_append(stream.dropDuplicates(RATING_COLUMNS), out, "rows"))
+    run_until_caught_up(spark, _append(stream.dropDuplicates(RATING_COLUMNS), out, "rows"))
     return spark.read.schema(tables.RATINGS_SCHEMA).parquet(f"{out}/rows")
 
 
@@ -127,7 +129,7 @@ def daily_ratings(spark: SparkSession, root: str, out: str, max_files_per_trigge
     users = stream.select("day", "user_id").dropDuplicates(["day", "user_id"]).groupBy("day").agg(
         F.count(F.lit(1)).alias("n_users")
     )
-    run_until_caught_up(_snapshot(per_day, out, "per_day", None), _snapshot(users, out, "users", None))
+    run_until_caught_up(spark, _snapshot(per_day, out, "per_day", None), _snapshot(users, out, "users", None))
     a = read_latest(spark, f"{out}/per_day", T.StructType.fromJson(per_day.schema.jsonValue()))
     b = read_latest(spark, f"{out}/users", T.StructType.fromJson(users.schema.jsonValue()))
     return a.join(b, "day", "left").select(
@@ -165,7 +167,7 @@ def genre_rating_stats_stream(
         as_ratings = batch.select("movie_id", F.try_divide(F.col("s"), F.col("k").cast("double")).alias("rating"))
         return genre_rating_stats(as_ratings, bridge)
 
-    run_until_caught_up(_snapshot(per_movie, out, "result", to_genres))
+    run_until_caught_up(spark, _snapshot(per_movie, out, "result", to_genres))
     return read_latest(spark, f"{out}/result", GENRE_STATS_SCHEMA)
 
 
@@ -253,7 +255,7 @@ def share_of_users_above_stream(
         .option("checkpointLocation", _ckpt(out, "result"))
         .foreachBatch(_TotalsSink(f"{out}/result"))
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(spark, writer)
     # One row even before the first rating: null percentage.
     return read_latest(spark, f"{out}/result", TOTALS_SCHEMA).agg(F.max("percentage").alias("percentage"))
 
@@ -286,7 +288,7 @@ def latest_ratings_stream(spark: SparkSession, root: str, out: str, max_files_pe
         .option("checkpointLocation", _ckpt(out, "table"))
         .foreachBatch(UpsertSink(f"{out}/table", ["user_id", "movie_id"], LATEST_SCHEMA))
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(spark, writer)
     return read_latest(spark, f"{out}/table", LATEST_SCHEMA)
 
 
@@ -328,7 +330,7 @@ def user_sessions(
             "user_id", "session_start", "session_end", "n_ratings", F.size("movies").cast("long").alias("n_movies")
         )
 
-    run_until_caught_up(_snapshot(sessions, out, "result", finish))
+    run_until_caught_up(spark, _snapshot(sessions, out, "result", finish))
     return read_latest(spark, f"{out}/result", SESSION_SCHEMA)
 
 
@@ -371,7 +373,7 @@ def weekly_top_movies(
             )
         )
 
-    run_until_caught_up(_snapshot(counts, out, "result", rank))
+    run_until_caught_up(spark, _snapshot(counts, out, "result", rank))
     return read_latest(spark, f"{out}/result", WEEKLY_SCHEMA)
 
 

@@ -99,16 +99,31 @@ class UpsertSink:
         self._written = [final]
 
 
-def run_until_caught_up(*writers: DataStreamWriter) -> list[StreamingQuery]:
+def run_until_caught_up(
+    spark: SparkSession, *writers: DataStreamWriter, state_partitions: int | None = None
+) -> list[StreamingQuery]:
     """Start each stream with an available-now trigger and wait until all finish.
 
     Every file present at start is processed (in as many micro-batches as the
     source options allow), then the query stops; the next call resumes from its
     checkpoint.
+
+    ``state_partitions`` is the number of partitions of the streams' state (and
+    shuffles). Spark records it in the checkpoint when a stream first starts and
+    keeps it on restarts; by default it is the cluster's default parallelism (its
+    cores). The session setting is changed for the duration of this call only,
+    since a stream copies the session settings when its run begins.
     """
-    queries = [w.trigger(availableNow=True).start() for w in writers]
-    for q in queries:
-        q.awaitTermination()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        queries = [w.trigger(availableNow=True).start() for w in writers]
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
     return queries
 
 
