@@ -62,3 +62,12 @@ def test_write_refuses_existing_table(spark):
     csv.write_csv(df, path)
     with pytest.raises(Exception):
         csv.write_csv(df, path)
+
+
+def test_parquet_names_and_named_tables(spark, small_root):
+    df = tables.read_parquet(spark, tables.table_path(small_root, "movie_genres"), ["id", "g"])
+    assert df.columns == ["id", "g"]
+    tables.register_tables(bridge_rows=df)
+    n = spark.sql("SELECT count(*) FROM bridge_rows").first()[0]
+    assert n == tables.movie_genres(spark, small_root).count()
+    spark.catalog.dropTempView("bridge_rows")
