@@ -46,7 +46,13 @@ def _snapshot(df: DataFrame, out: str, name: str, transform, mode: str = "comple
     )
 
 
-def ratings_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ratings_ingest(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Parse arriving ratings CSV lines into a typed ratings table, quarantining bad lines.
 
     Valid rows are appended to ``<out>/rows`` and invalid lines, unchanged with
@@ -58,6 +64,7 @@ def ratings_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigg
         spark,
         _append(parsed.where("valid").select(*RATING_COLUMNS), out, "rows"),
         _append(parsed.where(~F.col("valid")).select(*QUARANTINE_LINES), out, "quarantine"),
+        state_partitions=state_partitions,
     )
     return spark.read.schema(tables.RATINGS_SCHEMA).parquet(f"{out}/rows")
 
@@ -77,7 +84,13 @@ def rating_problem(rating: F.Column, known_movie: F.Column) -> F.Column:
     )
 
 
-def ratings_validate(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ratings_validate(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Pass arriving ratings on the half-star scale of a known movie; quarantine the rest with a reason.
 
     The catalogue is a static table joined to each micro-batch (stream-static
@@ -90,18 +103,29 @@ def ratings_validate(spark: SparkSession, root: str, out: str, max_files_per_tri
         spark,
         _append(checked.where(F.col("reason").isNull()).select(*RATING_COLUMNS), out, "rows"),
         _append(checked.where(F.col("reason").isNotNull()).select(*RATING_COLUMNS, "reason"), out, "quarantine"),
+        state_partitions=state_partitions,
     )
     return spark.read.schema(tables.RATINGS_SCHEMA).parquet(f"{out}/rows")
 
 
-def ratings_dedup(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ratings_dedup(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Drop rows delivered more than once (all four columns equal, nulls equal).
 
     The state store remembers every distinct row seen; first deliveries are
     appended to ``<out>/rows`` however late their event time.
     """
     stream = table_stream(spark, root, "ratings", max_files_per_trigger)
-    run_until_caught_up(spark, _append(stream.dropDuplicates(RATING_COLUMNS), out, "rows"))
+    run_until_caught_up(
+        spark,
+        _append(stream.dropDuplicates(RATING_COLUMNS), out, "rows"),
+        state_partitions=state_partitions,
+    )
     return spark.read.schema(tables.RATINGS_SCHEMA).parquet(f"{out}/rows")
 
 
@@ -115,7 +139,13 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_ratings(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def daily_ratings(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Per UTC day of rated_at: rows, distinct users and mean non-null rating.
 
     Two streams: one aggregates rows per day; the other removes repeated (day,
@@ -129,7 +159,12 @@ def daily_ratings(spark: SparkSession, root: str, out: str, max_files_per_trigge
     users = stream.select("day", "user_id").dropDuplicates(["day", "user_id"]).groupBy("day").agg(
         F.count(F.lit(1)).alias("n_users")
     )
-    run_until_caught_up(spark, _snapshot(per_day, out, "per_day", None), _snapshot(users, out, "users", None))
+    run_until_caught_up(
+        spark,
+        _snapshot(per_day, out, "per_day", None),
+        _snapshot(users, out, "users", None),
+        state_partitions=state_partitions,
+    )
     a = read_latest(spark, f"{out}/per_day", T.StructType.fromJson(per_day.schema.jsonValue()))
     b = read_latest(spark, f"{out}/users", T.StructType.fromJson(users.schema.jsonValue()))
     return a.join(b, "day", "left").select(
@@ -150,7 +185,11 @@ GENRE_STATS_SCHEMA = T.StructType(
 
 
 def genre_rating_stats_stream(
-    spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per-genre statistics kept current as ratings arrive.
 
@@ -167,7 +206,11 @@ def genre_rating_stats_stream(
         as_ratings = batch.select("movie_id", F.try_divide(F.col("s"), F.col("k").cast("double")).alias("rating"))
         return genre_rating_stats(as_ratings, bridge)
 
-    run_until_caught_up(spark, _snapshot(per_movie, out, "result", to_genres))
+    run_until_caught_up(
+        spark,
+        _snapshot(per_movie, out, "result", to_genres),
+        state_partitions=state_partitions,
+    )
     return read_latest(spark, f"{out}/result", GENRE_STATS_SCHEMA)
 
 
@@ -226,7 +269,12 @@ class _TotalsSink:
 
 
 def share_of_users_above_stream(
-    spark: SparkSession, root: str, out: str, threshold: float = 3.0, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    threshold: float = 3.0,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Percentage of users whose mean rating is above ``threshold``, kept current.
 
@@ -255,7 +303,7 @@ def share_of_users_above_stream(
         .option("checkpointLocation", _ckpt(out, "result"))
         .foreachBatch(_TotalsSink(f"{out}/result"))
     )
-    run_until_caught_up(spark, writer)
+    run_until_caught_up(spark, writer, state_partitions=state_partitions)
     # One row even before the first rating: null percentage.
     return read_latest(spark, f"{out}/result", TOTALS_SCHEMA).agg(F.max("percentage").alias("percentage"))
 
@@ -270,7 +318,13 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
-def latest_ratings_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def latest_ratings_stream(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Upsert each user's current rating per movie into a table keyed by (user_id, movie_id).
 
     The state keeps ``max(struct(rated_at, rating))`` per pair, so a late row with
@@ -288,7 +342,7 @@ def latest_ratings_stream(spark: SparkSession, root: str, out: str, max_files_pe
         .option("checkpointLocation", _ckpt(out, "table"))
         .foreachBatch(UpsertSink(f"{out}/table", ["user_id", "movie_id"], LATEST_SCHEMA))
     )
-    run_until_caught_up(spark, writer)
+    run_until_caught_up(spark, writer, state_partitions=state_partitions)
     return read_latest(spark, f"{out}/table", LATEST_SCHEMA)
 
 
@@ -304,7 +358,12 @@ SESSION_SCHEMA = T.StructType(
 
 
 def user_sessions(
-    spark: SparkSession, root: str, out: str, gap: str = "30 minutes", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    gap: str = "30 minutes",
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Rating sessions per user: runs of rows each at most ``gap`` after the previous.
 
@@ -330,7 +389,7 @@ def user_sessions(
             "user_id", "session_start", "session_end", "n_ratings", F.size("movies").cast("long").alias("n_movies")
         )
 
-    run_until_caught_up(spark, _snapshot(sessions, out, "result", finish))
+    run_until_caught_up(spark, _snapshot(sessions, out, "result", finish), state_partitions=state_partitions)
     return read_latest(spark, f"{out}/result", SESSION_SCHEMA)
 
 
@@ -346,7 +405,12 @@ WEEKLY_SCHEMA = T.StructType(
 
 
 def weekly_top_movies(
-    spark: SparkSession, root: str, out: str, k: int = 10, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    k: int = 10,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """For each seven-day window starting at every UTC midnight, the ``k`` most rated movies.
 
@@ -373,7 +437,7 @@ def weekly_top_movies(
             )
         )
 
-    run_until_caught_up(spark, _snapshot(counts, out, "result", rank))
+    run_until_caught_up(spark, _snapshot(counts, out, "result", rank), state_partitions=state_partitions)
     return read_latest(spark, f"{out}/result", WEEKLY_SCHEMA)
 
 
