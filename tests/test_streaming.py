@@ -106,3 +106,14 @@ def test_sessions_merge_across_late_rows(spark):
     _deliver(spark, tables.RATINGS_SCHEMA, folder, late, 1)
     after = sj.user_sessions(spark, root, out).collect()
     assert [(r["n_ratings"], r["n_movies"]) for r in after] == [(4, 3)]
+
+
+def test_state_partitions_are_recorded_and_session_restored(spark, small_root):
+    import glob
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = new_run_dir(spark, "parts")
+    sj.ratings_dedup(spark, small_root, out, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = glob.glob(out.replace("file:", "") + "/_checkpoints/rows/offsets/0")
+    assert offsets and '"spark.sql.shuffle.partitions":"3"' in open(offsets[0]).read()
