@@ -3,7 +3,6 @@ result as the batch job over all rows, with nothing lost or written twice."""
 
 from __future__ import annotations
 
-
 import pytest
 
 from reelstats.plans import conversions, genres
