@@ -71,3 +71,14 @@ def test_parquet_names_and_named_tables(spark, small_root):
     n = spark.sql("SELECT count(*) FROM bridge_rows").first()[0]
     assert n == tables.movie_genres(spark, small_root).count()
     spark.catalog.dropTempView("bridge_rows")
+
+
+def test_read_csv_with_backslash_escapes(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    # made-up file written with backslash-escaped quotes
+    path = tmp_path / "b.csv"
+    path.write_text('1,"say \\"hi\\", you"\n2,plain\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    got = bag(csv.read_csv(spark, str(path), schema, escape="\\").collect())
+    assert got == bag([(1, 'say "hi", you'), (2, "plain")])
