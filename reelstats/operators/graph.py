@@ -1,4 +1,4 @@
-"""Connected components of the bipartite user-movie graph, by min-label propagation."""
+"""Connected components of a graph given as a table of edges."""
 
 from __future__ import annotations
 
@@ -8,37 +8,50 @@ from pyspark.sql import functions as F
 from reelstats.session import Materializer
 
 
-def bipartite_components(edges: DataFrame, max_iter: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """Label every user and movie with the smallest movie id of its connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node, as columns ``node`` and ``component``.
 
-    ``edges`` holds distinct ``(user_id, movie_id)`` pairs. Each round moves labels
-    movie -> user -> movie with two grouped minimums and writes the movie labels
-    to the work folder; it stops when no movie label changes (one count per round comes back
-    to the driver). The number of rounds is about half the graph's diameter.
+    ``edges`` has two columns of one comparable type; direction, repeats and loops don't matter.
+    Nodes without an edge to another node are left out.
 
-    Returns ``(user_labels, movie_labels)`` with columns ``user_id, component`` and
-    ``movie_id, component``.
+    Every round links each node's larger neighbours to its smallest one, then its smaller
+    neighbours among themselves in the same way, until only stars around the smallest nodes are
+    left. That takes a number of rounds logarithmic in the number of nodes, for long chains too. Each
+    round is written to the work folder; only a count and a checksum return to the driver.
     """
     store = Materializer(edges.sparkSession, "components")
-    movie_labels = store.save(edges.select("movie_id").distinct().withColumn("component", F.col("movie_id")))
-    for _ in range(max_iter):
-        user_labels = (
-            edges.join(movie_labels, "movie_id").groupBy("user_id").agg(F.min("component").alias("component"))
-        )
-        proposed = (
-            edges.join(user_labels, "user_id").groupBy("movie_id").agg(F.min("component").alias("proposed"))
-        )
-        nxt = store.save(
-            movie_labels.join(proposed, "movie_id", "left").select(
-                "movie_id",
-                F.least("component", F.coalesce("proposed", "component")).alias("component"),
-                (F.coalesce(F.col("proposed"), F.col("component")) < F.col("component")).alias("changed"),
-            )
-        )
+    one, other = edges.columns
+    links = edges.select(
+        F.greatest(F.col(one), F.col(other)).alias("u"), F.least(F.col(one), F.col(other)).alias("v")
+    )
+    links = store.save(links.where("u > v").distinct())
+    before = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        links = store.save(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        lower = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = store.save(least.select("u", F.col("m").alias("v")).union(lower).distinct())
         store.release(keep=1)
-        changed = nxt.where("changed").count()
-        movie_labels = nxt.drop("changed")
-        if changed == 0:
+        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if state == before:
             break
-    user_labels = edges.join(movie_labels, "movie_id").groupBy("user_id").agg(F.min("component").alias("component"))
-    return user_labels, movie_labels
+        before = state
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Label every user and movie with the smallest movie id of its connected component.
+
+    ``edges`` holds ``(user_id, movie_id)`` pairs. Returns ``(user_labels, movie_labels)`` with
+    columns ``user_id, component`` and ``movie_id, component``.
+    """
+    def node(kind: int, key: str):  # movies come before all users, so the smallest node is a movie
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"))
+
+    labels = connected_components(edges.select(node(0, "movie_id").alias("a"), node(1, "user_id").alias("b")))
+    labels = labels.select("node.kind", "node.id", F.col("component.id").alias("component"))
+    users = labels.where("kind = 1").select(F.col("id").alias("user_id"), "component")
+    return users, labels.where("kind = 0").select(F.col("id").alias("movie_id"), "component")
