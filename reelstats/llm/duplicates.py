@@ -74,7 +74,8 @@ def candidates(sets: DataFrame, store: Materializer) -> DataFrame:
 def verified(docs: DataFrame, pairs: DataFrame, store: Materializer) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id").dropDuplicates(["doc_id"])
+    # the ids grow with the documents, so they are never broadcast
+    texts = docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     whole = per_text("every array<long>", lambda: lambda text: (shingles(text),))
     sets = store.save(texts.select("doc_id", whole(F.col("text"))["every"].alias("every")))
     one, two = (sets.select(F.col("doc_id").alias(x), F.col("every").alias(f"s_{x}")) for x in "ab")
