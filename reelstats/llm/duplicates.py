@@ -5,8 +5,9 @@ Inverted lists of the retained values bring similar documents together, the shar
 values of both sets that they have in common rules most pairs out, and the whole sets decide.
 
 Lists can be very long, so pairs within a list are not all formed. A list's members are compared
-with its most central document, the one whose values most other documents share, and with the next
-more central member. Copies of one text are thus linked through it, whatever their number.
+with its most central document, the one whose values most other documents share, with the next
+more central member and with their neighbours in one of a few random orders. Copies of one text are thus
+linked through it, whatever their number, and the work grows with the lists, not with their squares.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from reelstats.session import Materializer
 SHINGLE, KEPT, KEY = 5, 64, 4
 #: Similarity of linked documents in percent, and the least estimate that is verified.
 SIMILAR, PLAUSIBLE = 85, 65
-#: Members of a list that are put in order at once.
-ORDERED = 10_000
+#: Members of a list that are put in order at once, and the number of random orders.
+ORDERED, ORDERS = 10_000, 16
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -60,8 +61,10 @@ def candidates(sets: DataFrame, store: Materializer) -> DataFrame:
     middle = ranked.groupBy("key").agg(F.max("rank").alias("top"))
     to_middle = ranked.join(middle, "key").select("id", F.col("top.id").alias("other"))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / ORDERED))
-    next_up = F.lead("id").over(Window.partitionBy("key", part).orderBy("rank"))
-    to_next = ranked.select("id", next_up.alias("other")).where("other is not null")
+    shuffled = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)))
+    neighbours = [F.lead("id").over(Window.partitionBy("key", part).orderBy(*order)) for order in (["rank"], [shuffled, "id"])]
+    beside = ranked.select("id", F.array(*neighbours).alias("others"))
+    to_next = beside.select("id", F.explode("others").alias("other")).where("other is not null")
     pairs = to_middle.union(to_next).where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     one, two = (sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
     smallest = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, KEPT)
