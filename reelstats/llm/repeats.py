@@ -97,12 +97,12 @@ def marks(texts: list[str | None]) -> list[tuple[np.ndarray]]:
     return [(np.unique(part if enough else part[:0]).view(np.int64),) for part, enough in zip(parts, long, strict=True)]
 
 
-def windows(text: str, shared: np.ndarray) -> tuple[list[dict[str, int]]]:
+def windows(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and name of each window whose symbols are all ``shared``."""
     name, low, high, whole, proper, _ = _marks([text])
     alone = ~np.isin(name, np.asarray(shared, dtype=np.int64).view(np.uint64))
     at = np.flatnonzero(proper & _without_range(low[alone], high[alone], len(whole)))
-    return ([{"at": a - 1, "window": w} for a, w in zip(at.tolist(), whole[at].view(np.int64).tolist(), strict=True)],)
+    return at - 1, whole[at].view(np.int64)
 
 
 def without(text: str | None, removed: np.ndarray | None) -> tuple[int, int, str]:
@@ -140,9 +140,10 @@ def repeated_windows(docs: DataFrame, copied: DataFrame) -> DataFrame:
     shared = store.save(marked.join(spread.select("mark"), "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
     store.release(keep=1)
 
-    texts = store.save(docs.select("doc_id", "text").join(shared, "doc_id"))
-    of_text = per_row("windows array<struct<at: int, window: long>>", windows)("text", "shared")
-    found = texts.select("doc_id", of_text.alias("x")).select("doc_id", F.inline("x.windows"))
+    of_text = per_row("at array<int>, window array<long>", windows)("text", "shared")
+    texts = docs.select("doc_id", "text").join(shared, "doc_id").select("doc_id", "text", of_text.alias("x"))
+    texts = store.save(texts.select("doc_id", "text", "x.*").where(F.size("at") > 0))
+    found = texts.select("doc_id", F.inline(F.arrays_zip("at", "window")))
     first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = found.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
     removed = store.save(texts.select("doc_id", "text").join(later, "doc_id"))
