@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 from reelstats.llm.columns import documents, per_text
 from reelstats.session import new_run_dir, path_exists
 
-#: Words whose counts a Python process keeps at hand, also for its later tasks, by version of the tokenizer.
-WORDS_KEPT = 1_000_000
-_known: dict[str, dict[bytes, int]] = {}
+#: Words whose counts a Python process keeps at hand, also for its later tasks.
+WORDS_KEPT = 300_000
 
 
 def _library(name: str, content: bytes) -> tuple[Callable[[list[str]], list[int]], bool]:
@@ -36,6 +36,7 @@ def _library(name: str, content: bytes) -> tuple[Callable[[list[str]], list[int]
     return count, count([" ", "\t \n"]) == [0, 0] and count(["a b"]) == [sum(count(["a", "b"]))]
 
 
+@lru_cache(maxsize=1)
 def counter(name: str, content: bytes) -> Callable[[str | None], int]:
     """Counts the tokens of a text as the tokenizer's library does, without added special tokens.
 
@@ -45,7 +46,7 @@ def counter(name: str, content: bytes) -> Callable[[str | None], int]:
     count, by_word = _library(name, content)
     if not by_word:
         return lambda text: count([text or ""])[0]
-    known = _known.setdefault(hashlib.sha256(content).hexdigest(), {})
+    known: dict[bytes, int] = {}
 
     def of(text: str | None) -> int:
         words = (text or "").encode("utf-8", "replace").split()
