@@ -4,8 +4,8 @@ Strategies:
 
 - ``"auto"``: a plain join; Catalyst and adaptive execution pick broadcast or
   sort-merge at run time and split skewed partitions.
-- ``"broadcast"``: broadcast the small side, but only after a bounded row count
-  proves it small; otherwise fall back to a shuffle join.
+- ``"broadcast"``: broadcast the small side, but only after a count of its
+  rows and bytes proves it small; otherwise fall back to a shuffle join.
 - ``"repartition"``: shuffle both sides on the key (sort-merge join), the
   strategy for two large tables.
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64_000_000
 
 
 def key_name(df: DataFrame, key: str | int) -> str:
@@ -32,17 +33,18 @@ def key_name(df: DataFrame, key: str | int) -> str:
     return key
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` of values.
 
-    Runs a bounded job: the limit stops each scan after ``max_rows + 1`` rows, so
-    the check costs at most that much whatever the size of the table.
+    Each task counts its own rows and only the counts are brought together.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8 for c in df.columns), F.lit(0))
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (total or 0) <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is proven at most ``max_rows``, else ``df``."""
+    """``F.broadcast(df)`` when its rows and bytes are proven few enough, else ``df``."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 

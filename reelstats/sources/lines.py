@@ -44,6 +44,10 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+#: Seconds since 1970 of the first and last moment of the years 1 to 9999.
+SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def long_or_null(text: Column, pattern: str = INTEGER) -> Column:
     """The text as a 64-bit integer when it matches ``pattern`` and fits, else null."""
     return F.when(text.rlike(pattern), text.try_cast("long"))
@@ -66,7 +70,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     are split honouring quotes and trimmed of spaces and tabs. A line is valid
     with at least three fields (past the fourth ignored), integer ids within 64
     bits, a decimal rating, and an empty, absent or integer fourth field (seconds
-    since 1970-01-01 UTC). Header lines, blank lines, NaN and fractional seconds
+    since 1970-01-01 UTC, within the years 1 to 9999). Header lines, blank lines, NaN and fractional seconds
     are invalid. The rating range is not checked.
     """
     body = F.regexp_replace(F.col("line"), r"\r\z", "")
@@ -75,6 +79,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     f = [F.get(F.col("__f"), i) for i in range(4)]
     secs_text = F.coalesce(f[3], F.lit(""))
     secs = long_or_null(secs_text)
+    secs = F.when(secs.between(*SECONDS), secs)
     parsed = (
         lines.withColumn("__ok", well_formed(body))
         .withColumn("__f", F.when(F.col("__ok"), fields))

@@ -256,7 +256,7 @@ class _TotalsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = read_latest(spark, self.path, TOTALS_SCHEMA).select("n_users", "n_above")
+        prev = read_latest(spark, self.path, TOTALS_SCHEMA, before=batch_id).select("n_users", "n_above")
         delta = batch.agg(
             F.coalesce(F.sum("new_user"), F.lit(0)).cast("long").alias("n_users"),
             F.coalesce(F.sum(F.col("is_above") - F.col("was_above")), F.lit(0)).cast("long").alias("n_above"),

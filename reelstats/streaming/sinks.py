@@ -1,8 +1,9 @@
 """Micro-batch sinks that are idempotent per batch id, and helpers to run a stream.
 
 A replayed micro-batch (after a stop between writing and committing) carries the
-same batch id and the same rows, so a writer that publishes ``batch=<id>`` once
-and skips an existing one gives exactly-once output.
+same batch id and the same rows. A writer publishes ``batch=<id>`` once. It still reads
+a replayed batch in full, since Spark only commits state that was computed, and then
+drops the copy.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelstats.session import is_dir, list_subdirs, path_exists, publish, remove_own_dir
+from reelstats.session import is_dir, list_subdirs, publish, remove_own_dir
 from reelstats.sources import tables
 
 _PREFIX = "batch="
@@ -24,15 +25,25 @@ def _version_name(batch_id: int) -> str:
     return f"{_PREFIX}{batch_id:012d}"
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest published version under ``path``, or ``None``."""
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Folder of the newest published version under ``path`` (of a batch below ``before``), or ``None``."""
     names = sorted(n for n in list_subdirs(spark, path) if n.startswith(_PREFIX) and ".staging" not in n)
+    if before is not None:
+        names = [n for n in names if n < _version_name(before)]
     return f"{path}/{names[-1]}" if names else None
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest published version under ``path``; an empty table before the first batch."""
-    v = latest_version(spark, path)
+def _publish_once(spark: SparkSession, staging: str, final: str) -> bool:
+    """Publish a staged version, or drop it when an earlier run of the same batch has published."""
+    if publish(spark, staging, final):
+        return True
+    remove_own_dir(spark, staging)
+    return False
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest published version under ``path`` (see ``latest_version``); an empty table if there is none."""
+    v = latest_version(spark, path, before)
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(v)
@@ -54,11 +65,10 @@ class SnapshotSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         final = f"{self.path}/{_version_name(batch_id)}"
-        if path_exists(spark, final):
-            return
         staging = f"{final}.staging-{uuid.uuid4().hex[:12]}"
         self.transform(batch).write.mode("errorifexists").parquet(staging)
-        publish(spark, staging, final)
+        if not _publish_once(spark, staging, final):
+            return
         for old in self._written:
             remove_own_dir(spark, old)
         self._written = [final]
@@ -82,18 +92,21 @@ class UpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         final = f"{self.path}/{_version_name(batch_id)}"
-        if path_exists(spark, final):
-            return
         cols = [f.name for f in self.schema.fields]
-        updates = batch.select(*cols)
-        prev = latest_version(spark, self.path)
+        changes = f"{final}.staging-changes-{uuid.uuid4().hex[:12]}"
+        batch.select(*cols).write.mode("errorifexists").parquet(changes)  # the stream's state is computed once
+        updates = spark.read.schema(self.schema).parquet(changes)
+        prev = latest_version(spark, self.path, before=batch_id)
         merged = updates
         if prev is not None:
             old = spark.read.schema(self.schema).parquet(prev)
             merged = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols).unionByName(updates)
         staging = f"{final}.staging-{uuid.uuid4().hex[:12]}"
         merged.repartition(*self.keys).sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(staging)
-        publish(spark, staging, final)
+        published = _publish_once(spark, staging, final)
+        remove_own_dir(spark, changes)
+        if not published:
+            return
         for old_path in self._written:
             remove_own_dir(spark, old_path)
         self._written = [final]
