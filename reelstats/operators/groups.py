@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import Materializer
+
 
 def top_per_group(
     df: DataFrame,
@@ -57,3 +59,15 @@ def collect_rows(df: DataFrame, key: str, value: str, distinct: bool = True, nam
     return df.groupBy(key).agg(
         F.sort_array(agg).alias(name or f"{value}s"), F.count(F.lit(1)).cast("long").alias("n_rows")
     )
+
+
+def numbered(df: DataFrame, order: list[str], store: Materializer) -> DataFrame:
+    """``df`` with ``ix``, the place of each row in the given order, from 0 without gaps.
+
+    Rows are sorted within ranges of the order; only the number of rows of each range meets in one task.
+    """
+    ranges = store.save(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(before), "_range").withColumn("ix", F.col("_before") + within - 1).drop("_range", "_before")

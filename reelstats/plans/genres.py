@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import release_year, utc_month
-from reelstats.operators.groups import collect_rows
+from reelstats.operators.groups import collect_rows, numbered
 from reelstats.operators.joins import has_at_most
 from reelstats.session import Materializer
 from reelstats.plans.catalogue import RELEASE_DATE_SQL
@@ -126,40 +126,36 @@ def _extreme_structs(hi: str = "hi", lo: str = "lo"):
     return best, worst
 
 
-def _pairs_with_catalogue(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rating rows joined to the bridge multiplicities and catalogue representatives.
+def genre_user_extremes(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per (genre, user): pairs, and the best and worst rated catalogue movie with their popularity.
 
-    The two per-movie dimension tables are joined first, so the rating log is
-    joined once. Each row carries ``c = 1`` and its rating as both ``hi`` and
-    ``lo``, the shape the per-(genre, user) reductions expect.
+    Between equally rated movies the higher popularity wins (null loses), then the greater title. Each
+    movie first gets its place in that order as a number, so that hash aggregates find the winners
+    and titles are joined to the results only.
     """
-    dims = genre_weights(movie_genres).join(movie_representatives(movies), "movie_id", "left")
-    rated = ratings.where(F.col("user_id").isNotNull()).select(
-        "user_id", "movie_id", F.lit(1).alias("c"), F.col("rating").alias("hi"), F.col("rating").alias("lo")
-    )
-    return rated.join(dims, "movie_id")
-
-
-def genre_user_extremes(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per (genre, user): pairs, and the best and worst rated catalogue movie with their popularity."""
-    rows = _pairs_with_catalogue(ratings, movie_genres, movies)
-    best, worst = _extreme_structs()
-    agg = rows.groupBy("genre", "user_id").agg(
-        F.sum(F.col("c") * F.col("gw")).cast("long").alias("n_ratings"),
-        F.max(best).alias("b"),
-        F.max(worst).alias("w"),
+    store = Materializer(ratings.sparkSession, "movie_order")
+    reps = movie_representatives(movies).select("movie_id", "rep.popularity", "rep.title")
+    reps = store.save(numbered(reps, ["popularity", "title"], store))
+    store.release(keep=1)
+    dims = genre_weights(movie_genres).join(reps.select("movie_id", "ix"), "movie_id", "left")
+    rated = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
+    per_value = (
+        rated.join(dims, "movie_id")
+        .groupBy("genre", "user_id", F.when(F.col("ix").isNotNull(), F.col("rating")).alias("rating"))
+        .agg(F.sum("gw").alias("n"), F.max("ix").alias("ix"))
     )
-    return agg.select(
-        "genre",
-        "user_id",
-        "n_ratings",
-        F.col("b.t").alias("best_title"),
-        F.col("b.r").alias("best_rating"),
-        F.col("b.p").alias("best_popularity"),
-        F.col("w.t").alias("worst_title"),
-        (-F.col("w.r")).alias("worst_rating"),
-        F.col("w.p").alias("worst_popularity"),
+    extremes = per_value.groupBy("genre", "user_id").agg(
+        F.sum("n").cast("long").alias("n_ratings"),
+        F.max("rating").alias("best_rating"),
+        F.max_by("ix", "rating").alias("best"),
+        F.min("rating").alias("worst_rating"),
+        F.min_by("ix", "rating").alias("worst"),
     )
+    for end in ("best", "worst"):
+        names = {"ix": end, "title": f"{end}_title", "popularity": f"{end}_popularity"}
+        extremes = extremes.join(reps.select(*names).withColumnsRenamed(names), end, "left")
+    ends = [f"{end}_{x}" for end in ("best", "worst") for x in ("title", "rating", "popularity")]
+    return extremes.select("genre", "user_id", "n_ratings", *ends)
 
 
 GENRE_USER_EXTREMES_SQL = """
@@ -346,12 +342,12 @@ WHERE r.rating IS NOT NULL GROUP BY g.genre, r.rating
 def user_genre_profile(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per (user, genre): rated pairs, their mean, and their share of the user's non-null ratings."""
     rated = ratings.where(F.col("rating").isNotNull() & F.col("user_id").isNotNull())
-    um = rated.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
-    totals = um.groupBy("user_id").agg(F.sum("c").alias("total"))
+    totals = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
     per_genre = (
-        um.join(genre_members(movie_genres), "movie_id")
+        rated.select("user_id", "movie_id", "rating")
+        .join(genre_members(movie_genres), "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("c").cast("long").alias("n_ratings"), F.sum("s").alias("s"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("s"))
     )
     return per_genre.join(totals, "user_id").select(
         "user_id",
@@ -375,16 +371,14 @@ GROUP BY r.user_id, g.genre
 
 def monthly_ratings_per_genre(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per (genre, UTC month of rated_at): pairs, distinct raters and mean non-null rating."""
-    per = ratings.groupBy("movie_id", utc_month("rated_at").alias("month"), "user_id").agg(
-        F.count(F.lit(1)).alias("c"), F.count("rating").alias("k"), F.sum("rating").alias("s")
-    )
+    rated = ratings.select("movie_id", utc_month("rated_at").alias("month"), "user_id", "rating")
     return (
-        per.join(genre_members(movie_genres), "movie_id")
+        rated.join(genre_members(movie_genres), "movie_id")
         .groupBy("genre", "month")
         .agg(
-            F.sum("c").cast("long").alias("n_ratings"),
+            F.count(F.lit(1)).alias("n_ratings"),
             F.count_distinct("user_id").alias("n_users"),
-            F.try_divide(F.sum("s"), F.sum("k").cast("double")).alias("mean_rating"),
+            F.avg("rating").alias("mean_rating"),
         )
     )
 
