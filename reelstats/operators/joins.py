@@ -75,7 +75,7 @@ def equi_join(
     bk = key_name(big, big_key)
     sk = key_name(small, small_key)
     keep = [c for c in small.columns if not (c == sk and sk == bk)]
-    renamed = {c: (f"{c}_small" if c in big.columns and c != sk else c) for c in keep}
+    renamed = {c: (f"{c}_small" if c in big.columns else c) for c in keep}
     s = small.select(*[F.col(c).alias(renamed[c]) for c in keep] + ([F.col(sk).alias("__k")] if sk == bk else []))
     skey = "__k" if sk == bk else renamed[sk]
     s = _prepare(s, strategy, max_broadcast_rows)

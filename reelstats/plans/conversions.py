@@ -52,17 +52,18 @@ def csv_to_parquet(
     names: list[str] | None = None,
     text_columns=(),
     schema=None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Convert a headerless CSV table to Parquet, with a fixed ``schema`` or inferred types.
 
     Writes to a staging folder and publishes it as ``dst`` by one rename; an
-    existing ``dst`` is left untouched and returned.
+    existing ``dst`` is left untouched and returned. ``multi_line`` reads records that span lines.
     """
     if not path_exists(spark, dst):
         if schema is not None:
-            df = csv.read_csv(spark, src, schema)
+            df = csv.read_csv(spark, src, schema, multi_line=multi_line)
         else:
-            df = csv.read_csv_inferred(spark, src, names, text_columns)
+            df = csv.read_csv_inferred(spark, src, names, text_columns, multi_line)
         staging = f"{dst}.staging-{new_run_dir(spark, 'x').rsplit('-', 1)[-1]}"
         df.write.mode("errorifexists").parquet(staging)
         publish(spark, staging, dst)
@@ -98,21 +99,51 @@ def csv_round_trip(spark: SparkSession, root: str, work: str) -> dict[str, DataF
         path = f"{work}/{name}_csv"
         csv.write_csv(tables.load_table(spark, root, name), path)
         schema = tables.SCHEMAS[name]
-        df = csv.read_csv_inferred(spark, path, [f.name for f in schema.fields], TEXT_COLUMNS[name])
+        names = [f.name for f in schema.fields]
+        df = csv.read_csv_inferred(spark, path, names, TEXT_COLUMNS[name], multi_line=name == "movies")
         out[name] = csv.conform(df, schema)
     return out
 
 
-# Runners.
+def comma_titles_after_conversion(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Convert the catalogue CSV file ``src`` to the Parquet table ``dst``; its rows whose title holds a comma.
+
+    Such titles are the ones that a careless conversion cuts or shifts.
+    """
+    movies = csv_to_parquet(spark, src, dst, schema=tables.MOVIES_SCHEMA, multi_line=True)
+    return catalogue.titles_containing(movies, ",")
+
+
+def join_csv_files(spark: SparkSession, big: str, big_key: int, small: str, small_key: int) -> DataFrame:
+    """Join two headerless CSV files, one record a line, on the text of a field given by its 1-based position.
+
+    One row per pair of lines with equal keys: ``join_key``, ``big_fields``, ``small_fields``. Fields
+    may be quoted and are never trimmed. A line too short to have the key joins nothing.
+    """
+
+    def side(path: str, key: int, name: str) -> DataFrame:
+        if key < 1:
+            raise ValueError(f"key positions start at 1, not {key}")
+        fields = spark.read.option("lineSep", "\n").text(path).select(lines.lenient_fields(F.col("value")).alias(name))
+        return fields.withColumn("join_key", F.get(name, key - 1))
+
+    pairs = side(big, big_key, "big_fields").join(side(small, small_key, "small_fields"), "join_key")
+    return pairs.select("join_key", "big_fields", "small_fields")
+
+
+# Runners. Those that write take the folder of their output; a rerun with the same folder
+# finds the finished table there. Without one they use a new folder under the work folder.
 
 
-def ratings_csv_to_parquet_job(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = convert_rating_lines(spark, tables.load_table(spark, root, "rating_lines"), new_run_dir(spark, "ratings"))
+def ratings_csv_to_parquet_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    delivered = tables.load_table(spark, root, "rating_lines")
+    rows, _ = convert_rating_lines(spark, delivered, folder or new_run_dir(spark, "ratings"))
     return rows
 
 
-def movies_csv_to_parquet_job(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = convert_movie_lines(spark, tables.load_table(spark, root, "movie_lines"), new_run_dir(spark, "movies"))
+def movies_csv_to_parquet_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    delivered = tables.load_table(spark, root, "movie_lines")
+    rows, _ = convert_movie_lines(spark, delivered, folder or new_run_dir(spark, "movies"))
     return rows
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import release_year, utc_month
 from reelstats.operators.groups import collect_rows, numbered
-from reelstats.operators.joins import has_at_most
 from reelstats.session import Materializer
 from reelstats.plans.catalogue import RELEASE_DATE_SQL
 from reelstats.sources import tables
@@ -186,7 +185,6 @@ def top_reviewer_by_genre(
     movie_genres: DataFrame,
     movies: DataFrame,
     count_after_join: bool = False,
-    max_broadcast_leaders: int = 100_000,
 ) -> DataFrame:
     """Per genre, the most active user with their best and worst rated movie there.
 
@@ -196,8 +194,8 @@ def top_reviewer_by_genre(
     2. Keep the users at the genre's maximum count (all ties): the maximum is a
        per-genre aggregate joined back, not a window over a whole genre.
     3. Write the leaders to the work folder. Cut the rating log to the leaders'
-       users with a semi join (broadcast when a bounded count of the written
-       leaders proves them few, a shuffle join otherwise), join those rows to the
+       users with a semi join (Spark knows the written table's size in bytes and
+       broadcasts it when small), join those rows to the
        raw bridge and catalogue rows and take each leader's best and worst
        candidate; the catalogue is not reduced as a whole.
     4. Choose one user per genre: higher best rating, higher best popularity,
@@ -220,11 +218,8 @@ def top_reviewer_by_genre(
     leaders = Materializer(ratings.sparkSession, "leaders").save(
         counts.join(top, ["genre", "n_ratings"]).where(F.col("n_ratings") > 0)
     )
-    small = has_at_most(leaders, max_broadcast_leaders)
     leader_users = leaders.select("user_id").distinct()
     leader_pairs = leaders.select("genre", "user_id")
-    if small:
-        leader_users, leader_pairs = F.broadcast(leader_users), F.broadcast(leader_pairs)
     # Leaders' rated rows only, joined to their raw bridge and catalogue rows: a
     # repeated bridge row or catalogue row cannot change a maximum, so neither
     # table needs to be reduced first.

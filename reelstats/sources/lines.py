@@ -44,6 +44,31 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+#: Text from a quote to its closing quote or the end of the line, and whatever follows before the next comma.
+LENIENT_QUOTED = r'"((?:[^"]++|"")*+)(?:"([^,]*+))?'
+
+
+def lenient_fields(line: Column) -> Column:
+    """The fields of any CSV line, however it is quoted; an empty line has none.
+
+    One trailing carriage return is dropped. Text after a closing quote is kept behind the quoted
+    text, and a quote that is never closed runs to the end of the line.
+    """
+    body = F.regexp_replace(line, r"\r\z", "")
+    raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(f",({LENIENT_QUOTED}|{UNQUOTED})"), 1)
+    fields = F.transform(
+        raw,
+        lambda f: F.when(
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, LENIENT_QUOTED, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, LENIENT_QUOTED, 2),
+            ),
+        ).otherwise(f),
+    )
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(fields)
+
+
 #: Seconds since 1970 of the first and last moment of the years 1 to 9999.
 SECONDS = (-62_135_596_800, 253_402_300_799)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reelstats.sources.csv import read_csv_inferred
+
 MOVIES_SCHEMA = T.StructType(
     [
         T.StructField("movie_id", T.LongType()),
@@ -76,6 +78,13 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the known tables of ``root``, or any other by its path: ``.csv`` without a header, else Parquet."""
+    if name in SCHEMAS:
+        return load_table(spark, root, name)
+    return read_csv_inferred(spark, name) if name.rstrip("/").endswith(".csv") else spark.read.parquet(name)
+
+
 def movies(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "movies")
 

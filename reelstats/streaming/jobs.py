@@ -444,40 +444,40 @@ def weekly_top_movies(
 # Runners: each starts a fresh output folder under the session's work folder.
 
 
-def stream_ratings_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    return ratings_ingest(spark, root, new_run_dir(spark, "stream_ingest"))
+def stream_ratings_ingest_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return ratings_ingest(spark, root, folder or new_run_dir(spark, "stream_ingest"))
 
 
-def stream_ratings_validate_job(spark: SparkSession, root: str) -> DataFrame:
-    return ratings_validate(spark, root, new_run_dir(spark, "stream_validate"))
+def stream_ratings_validate_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return ratings_validate(spark, root, folder or new_run_dir(spark, "stream_validate"))
 
 
-def stream_dedup_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return ratings_dedup(spark, root, new_run_dir(spark, "stream_dedup"))
+def stream_dedup_ratings_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return ratings_dedup(spark, root, folder or new_run_dir(spark, "stream_dedup"))
 
 
-def stream_daily_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_ratings(spark, root, new_run_dir(spark, "stream_daily"))
+def stream_daily_ratings_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return daily_ratings(spark, root, folder or new_run_dir(spark, "stream_daily"))
 
 
-def stream_genre_rating_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return genre_rating_stats_stream(spark, root, new_run_dir(spark, "stream_genre_stats"))
+def stream_genre_rating_stats_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return genre_rating_stats_stream(spark, root, folder or new_run_dir(spark, "stream_genre_stats"))
 
 
-def stream_share_of_users_above_job(spark: SparkSession, root: str) -> DataFrame:
-    return share_of_users_above_stream(spark, root, new_run_dir(spark, "stream_share"))
+def stream_share_of_users_above_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return share_of_users_above_stream(spark, root, folder or new_run_dir(spark, "stream_share"))
 
 
-def stream_latest_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return latest_ratings_stream(spark, root, new_run_dir(spark, "stream_latest"))
+def stream_latest_ratings_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return latest_ratings_stream(spark, root, folder or new_run_dir(spark, "stream_latest"))
 
 
-def stream_user_sessions_job(spark: SparkSession, root: str) -> DataFrame:
-    return user_sessions(spark, root, new_run_dir(spark, "stream_sessions"))
+def stream_user_sessions_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return user_sessions(spark, root, folder or new_run_dir(spark, "stream_sessions"))
 
 
-def stream_weekly_top_movies_job(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_top_movies(spark, root, new_run_dir(spark, "stream_weekly"))
+def stream_weekly_top_movies_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return weekly_top_movies(spark, root, folder or new_run_dir(spark, "stream_weekly"))
 
 
 # Expected-result SQL (DuckDB) for the final result of each stream over a whole table.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reelstats.__main__ import main
 from reelstats.plans.conversions import csv_to_parquet
 from reelstats.session import new_run_dir
 from reelstats.sources import csv, tables
+from reelstats.sources.lines import lenient_fields
 
 
 def test_join_and_run_commands(spark, small_root):
@@ -21,6 +23,35 @@ def test_join_and_run_commands(spark, small_root):
     assert pq.read_table(f"{out}/stats").num_rows > 0
 
 
+def test_join_and_convert_any_files(spark, tmp_path):
+    # made-up files
+    (tmp_path / "small.csv").write_text('7,"a, b"\n8,c\n')
+    (tmp_path / "big.csv").write_text("x,7\ny,7\nz,9\n")
+    main(["convert", str(tmp_path / "big.csv"), str(tmp_path / "big")])
+    main(["join", "", str(tmp_path / "small.csv"), "1", str(tmp_path / "big"), "2", str(tmp_path / "out")])
+    got = sorted(tuple(r.values()) for r in pq.read_table(tmp_path / "out").to_pylist())
+    assert [(r[0], r[1], r[-1]) for r in got] == [("x", 7, "a, b"), ("y", 7, "a, b")]
+
+
+def test_lines_quoted_in_any_way(spark):
+    # made-up lines
+    cases = {'a,"b,""c""",d\r': ["a", 'b,"c"', "d"], '"a"b"c,"d,e': ['ab"c', "d,e"], "": [], '""': [""], " a ,,": [" a ", "", ""]}
+    rows = spark.createDataFrame([(x,) for x in cases], "line string").select("line", lenient_fields(F.col("line")))
+    assert {r[0]: r[1] for r in rows.collect()} == cases
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    # made-up ratings
+    (tmp_path / "ratings.csv").write_text("".join(f"{i},1,3.0,\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        df = csv.read_csv(spark, str(tmp_path / "ratings.csv"), tables.RATINGS_SCHEMA)
+        assert df.rdd.getNumPartitions() > 1 and df.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_to_parquet_with_fixed_schema(spark, small_root):
     src = new_run_dir(spark, "csv_src")
     csv.write_csv(tables.movie_genres(spark, small_root), src)

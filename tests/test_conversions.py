@@ -19,7 +19,7 @@ def test_round_trip_keeps_text_exactly(spark):
     df = spark.createDataFrame(rows, "a long, b string, c string, d string, e string, f string, g string, h double")
     path = new_run_dir(spark, "csv_test")
     csv.write_csv(df, path)
-    back = csv.read_csv_inferred(spark, path, df.columns, ["b", "c", "d", "e", "f", "g"])
+    back = csv.read_csv_inferred(spark, path, df.columns, ["b", "c", "d", "e", "f", "g"], multi_line=True)
     assert bag(back.collect()) == bag(rows)
 
 
