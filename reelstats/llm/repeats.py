@@ -137,7 +137,9 @@ def repeated_windows(docs: DataFrame, copied: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", own.alias("marks")).join(copied, "doc_id", "left_anti")
     marked = store.save(marked.select("doc_id", F.explode("marks").alias("mark")))
     spread = marked.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = store.save(marked.join(spread.select("mark"), "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
+    # Spark splits a very common key only where both sides of a join are read as they were written
+    spread = store.save(spread.select("mark"))
+    shared = store.save(marked.join(spread, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
     store.release(keep=1)
 
     of_text = per_row("at array<int>, window array<long>", windows)("text", "shared")
@@ -145,6 +147,7 @@ def repeated_windows(docs: DataFrame, copied: DataFrame) -> DataFrame:
     texts = store.save(texts.select("doc_id", "text", "x.*").where(F.size("at") > 0))
     found = texts.select("doc_id", F.inline(F.arrays_zip("at", "window")))
     first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = store.save(first.select("window", "first"))
     later = found.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
     removed = store.save(texts.select("doc_id", "text").join(later, "doc_id"))
     store.release(keep=1)
