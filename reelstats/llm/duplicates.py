@@ -4,10 +4,14 @@ A document is the set of its runs of five words. Its sketch keeps the smallest h
 Inverted lists of the retained values bring similar documents together, the share of the smallest
 values of both sets that they have in common rules most pairs out, and the whole sets decide.
 
-Lists can be very long, so pairs within a list are not all formed. A list's members are compared
-with its most central document, the one whose values most other documents share, with the next
-more central member and with their neighbours in one of a few random orders. Copies of one text are thus
-linked through it, whatever their number, and the work grows with the lists, not with their squares.
+Lists can be very long, so their members are first compared with the most central document, the one
+whose values most other documents share, with the next more central member and with their neighbours
+in one of a few random orders. Copies of one text are thus linked through it, whatever their number.
+
+What can still be missing are links between the groups found so far. Short lists are then compared in
+full. Members of long ones, such as letters from one template, get new lists by the runs that are
+rare among them: similar sets must share one of their few rarest, so no such link is lost, and what
+merely stands in the template brings nobody together.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ SHINGLE, KEPT, KEY = 5, 64, 4
 SIMILAR, PLAUSIBLE = 85, 65
 #: Members of a list that are put in order at once, and the number of random orders.
 ORDERED, ORDERS = 10_000, 16
+#: Members of a list up to which all its groups are compared with one another.
+FEW = 50
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -50,42 +56,108 @@ def _keys(sketch: Column, size: Column) -> Column:
     return F.transform(starts, lambda k: F.xxhash64(F.slice(ring, k, KEY)))
 
 
-def candidates(sets: DataFrame, store: Materializer) -> DataFrame:
-    """Pairs ``a, b`` of plausibly similar sets, given as ``id, n_shingles, sketch``."""
+def plausible(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` of ids ``a, b`` whose sizes and sketches allow that they are similar."""
+    one, two = (sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
+    smallest = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, KEPT)
+    common = F.size(F.array_intersect(smallest, F.array_intersect("s_a", "s_b")))
+    sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR
+    ordered = pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return ordered.join(one, "a").join(two, "b").where(sized & (common * 100 >= F.size(smallest) * PLAUSIBLE)).select("a", "b")
+
+
+def inverted_lists(sets: DataFrame, store: Materializer) -> DataFrame:
+    """Rows ``key, id, n, rank`` of the lists with ``n`` > 1 members; ``rank`` grows with centrality."""
     # different sets of fewer than six can't be similar enough
     entries = sets.where("n_shingles >= 6").select("id", F.explode(_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
     lengths = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = store.save(entries.join(lengths, "key"))
     central = shared.groupBy("id").agg(F.sum("n").alias("score"))
-    ranked = store.save(shared.join(central, "id").select("key", "id", "n", F.struct("score", "id").alias("rank")))
-    middle = ranked.groupBy("key").agg(F.max("rank").alias("top"))
-    to_middle = ranked.join(middle, "key").select("id", F.col("top.id").alias("other"))
+    return store.save(shared.join(central, "id").select("key", "id", "n", F.struct("score", "id").alias("rank")))
+
+
+def first_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs ``id, other`` of each member with the most central one of its list and with its neighbours."""
+    middle = lists.groupBy("key").agg(F.max("rank").alias("top"))
+    to_middle = lists.join(middle, "key").select("id", F.col("top.id").alias("other"))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / ORDERED))
     shuffled = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)))
     neighbours = [F.lead("id").over(Window.partitionBy("key", part).orderBy(*order)) for order in (["rank"], [shuffled, "id"])]
-    beside = ranked.select("id", F.array(*neighbours).alias("others"))
-    to_next = beside.select("id", F.explode("others").alias("other")).where("other is not null")
-    pairs = to_middle.union(to_next).where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    one, two = (sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
-    smallest = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, KEPT)
-    common = F.size(F.array_intersect(smallest, F.array_intersect("s_a", "s_b")))
-    sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR
-    plausible = pairs.distinct().join(one, "a").join(two, "b").where(sized & (common * 100 >= F.size(smallest) * PLAUSIBLE))
-    return store.save(plausible.select("a", "b"))
+    beside = lists.select("id", F.array(*neighbours).alias("others"))
+    return to_middle.union(beside.select("id", F.explode("others").alias("other")).where("other is not null"))
 
 
-def verified(docs: DataFrame, pairs: DataFrame, store: Materializer) -> DataFrame:
-    """The ``pairs`` whose whole sets are similar enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def rare_lists(sets: DataFrame) -> DataFrame:
+    """Lists ``key, id, size, short`` by the rarest values of whole sets, given as ``id, every``.
+
+    Values are ordered by how many sets hold them. Two similar sets share one of the first values of
+    both, so many that the rest would be too few; of the smaller set fewer values are needed, those
+    marked ``short``. Values of a single set count in the order but make no list.
+    """
+    values = sets.select("id", F.size("every").alias("size"), F.explode("every").alias("key"))
+    held = values.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
+    own = Window.partitionBy("id")
+    before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "key")) - 1
+    placed = values.join(held, "key").withColumn("before", before)
+    short = F.col("before") * (100 + SIMILAR) <= F.col("size") * (100 - SIMILAR)
+    return placed.where(F.col("before") * 100 <= F.col("size") * (100 - SIMILAR)).select("key", "id", "size", short.alias("short"))
+
+
+def pairs_between_groups(lists: DataFrame, groups: DataFrame, store: Materializer) -> DataFrame:
+    """All pairs ``id, other`` within a list that are in different groups and may be similar.
+
+    Members of a list's largest group meet only the members outside it.
+    """
+    lists = lists.join(groups, "id")
+    counts = lists.groupBy("key", "group").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("key").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    lists = store.save(lists.join(largest, "key").select("key", "id", "size", "short", "group", "largest"))
+    others = lists.select("key", *[F.col(c).alias(f"_{c}") for c in ("id", "size", "short", "group")])
+    similar_size = F.least("size", "_size") * 100 >= F.greatest("size", "_size") * SIMILAR
+    listed = (F.col("short") & (F.col("size") <= F.col("_size"))) | (F.col("_short") & (F.col("_size") <= F.col("size")))
+    met = lists.where("group != largest").join(others, "key").where((F.col("group") != F.col("_group")) & similar_size & listed)
+    return met.select("id", F.col("_id").alias("other"))
+
+
+def remaining_pairs(docs: DataFrame, sets: DataFrame, lists: DataFrame, linked: DataFrame, store: Materializer) -> DataFrame:
+    """Pairs ``id, other`` that share a list but are not yet ``linked``, however long the list is."""
+    named = sets.select("id", "n_shingles").join(linked, "id", "left")
+    named = store.save(named.select("id", F.col("n_shingles").alias("size"), F.coalesce("component", "id").alias("group")))
+    members = lists.select("key", "id", "n").join(named, "id")
+    mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    members = store.save(members.join(mixed.select("key"), "key").select("key", "id", "n", "size"))
+    few = members.where(F.col("n") <= FEW).select("key", "id", "size", F.lit(True).alias("short"))
+    many = members.where(F.col("n") > FEW).select("id").distinct()
+    rare = rare_lists(whole_sets(docs, many, store))
+    return pairs_between_groups(few.union(rare), named.select("id", "group"), store)
+
+
+def whole_sets(docs: DataFrame, ids: DataFrame, store: Materializer) -> DataFrame:
+    """The whole sets of the documents with the given ``id``, as ``id, every``."""
     # the ids grow with the documents, so they are never broadcast
-    texts = docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids.hint("merge"), "id").dropDuplicates(["id"])
     whole = per_text("every array<long>", lambda: lambda text: (shingles(text),))
-    sets = store.save(texts.select("doc_id", whole(F.col("text"))["every"].alias("every")))
-    one, two = (sets.select(F.col("doc_id").alias(x), F.col("every").alias(f"s_{x}")) for x in "ab")
+    return store.save(texts.select("id", whole(F.col("text"))["every"].alias("every")))
+
+
+def verified(docs: DataFrame, pairs: DataFrame, store: Materializer) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar enough."""
+    sets = whole_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), store)
+    one, two = (sets.select(F.col("id").alias(x), F.col("every").alias(f"s_{x}")) for x in "ab")
     both = F.size(F.array_intersect("s_a", "s_b"))
     return pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.size("s_a") + F.size("s_b") - both) * SIMILAR).select("a", "b")
 
 
+def groups_of_similar(docs: DataFrame, sets: DataFrame, store: Materializer) -> DataFrame:
+    """The groups of linked sets as ``id, component``; ``sets`` has ``id, n_shingles, sketch``."""
+    lists = inverted_lists(sets, store)
+    first = verified(docs, store.save(plausible(sets, first_pairs(lists))), store)
+    linked = store.save(connected_components(first).withColumnRenamed("node", "id"))
+    rest = store.save(plausible(sets, remaining_pairs(docs, sets, lists, linked, store)))
+    links = linked.select("id", "component").union(verified(docs, rest, store))
+    return connected_components(links).withColumnRenamed("node", "id")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row a document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -101,8 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")
     )
     classes = store.save(classes)
-    links = verified(docs, candidates(classes, store), store)
-    linked = connected_components(links).withColumnRenamed("node", "id")
+    linked = groups_of_similar(docs, classes, store)
     labels = classes.select("name", "id").join(linked, "id", "left").select("name", F.coalesce("component", "id").alias("component"))
     found = sketches.join(labels, "name", "left")
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id"))

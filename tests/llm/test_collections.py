@@ -59,6 +59,17 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, texts):
     assert duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_similar_letters_are_found_among_many_from_one_template(spark):
+    rng = random.Random(5)
+    template, letters = prose(rng, 454), []
+    for _ in range(150):  # letters of a pair share 464 of 536 runs of five words, others 450 of 550
+        shared = prose(rng, 14)
+        letters += [" ".join([*template, *shared, *prose(rng, 36)]) for _ in range(2)]
+    letters += [" ".join([*template, *prose(rng, 50)]) for _ in range(500)]
+    found = {r.doc_id: r.component_id for r in duplicates.near_duplicates(table(spark, letters)).collect()}
+    assert found == {k: k - k % 2 if k < 300 else k for k in range(800)}
+
+
 def test_repeated_windows_equal_a_comparison_of_all_windows(spark, texts):
     first: dict[tuple, int] = {}
     expected = {}
