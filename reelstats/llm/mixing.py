@@ -46,9 +46,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     """``cells`` with ``weight``: its ``tokens`` scaled so that every margin's shares meet their targets.
 
     ``targets`` holds, by column of ``cells``, a table of that column and its ``target`` share. One
-    round scales every margin in turn. It ends when no cell changes by more than ``tolerance`` of
-    its weight. Where the targets contradict one another, the last margin is met and the others come
-    as near as they can. A value without a target gets weight 0. Raises if ``rounds`` are not enough.
+    round scales every margin in turn. It ends when a round changes the share of no value of a margin
+    by more than ``tolerance`` of it, or after ``rounds``. Where the targets contradict one another, the
+    last margin is met and the others come as near as they can; single cells may then shrink for ever,
+    but the shares settle. A value without a target gets weight 0.
     """
     store = Materializer(cells.sparkSession, "raking")
     fixed = {m: store.save(t) for m, t in targets.items()}
@@ -61,11 +62,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             factor = factor.select(margin, F.when(F.col("_sum") > 0, F.col("target") / F.col("_sum")).otherwise(0).alias("_factor"))
             new = new.join(factor, margin, "left").withColumn("weight", F.col("weight") * F.coalesce("_factor", F.lit(0.0))).drop("_factor")
         new = store.save(new)
-        change = new.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.col("_before"))).first()[0]
+        sums = new.groupingSets([[m] for m in fixed], *fixed).agg(F.sum("weight").alias("now"), F.sum("_before").alias("before"))
+        changed = sums.where(F.abs(F.col("now") - F.col("before")) > tolerance * F.col("before")).limit(1).count()
         cells = new.drop("_before")
-        if change is None or change <= tolerance:
-            return cells
-    raise ValueError(f"raking did not settle in {rounds} rounds")
+        if not changed:
+            break
+    return cells
 
 
 def mix(docs: DataFrame, power: float = FLATTEN, seed: int = 0) -> DataFrame:

@@ -121,6 +121,15 @@ def test_raked_weights_meet_all_targets(spark):
         assert sums == pytest.approx(target, abs=1e-3)
 
 
+def test_raking_settles_where_targets_contradict_one_another(spark):
+    # "is" occurs in source a only and should hold more than all of it
+    cells = [("x", "is", "a", 500), ("x", "en", "a", 100), ("x", "en", "b", 900)]
+    targets = {"topic": {"x": 1.0}, "lang": {"is": 0.6, "en": 0.4}, "source": {"a": 0.3, "b": 0.7}}
+    tables = {m: spark.createDataFrame(list(t.items()), f"{m} string, target double") for m, t in targets.items()}
+    rows = mixing.rake(spark.createDataFrame(cells, "topic string, lang string, source string, tokens long"), tables, rounds=40).collect()
+    assert {(r.lang, r.source): r.weight for r in rows} == pytest.approx({("is", "a"): 0.3, ("en", "a"): 0, ("en", "b"): 0.7}, abs=1e-3)
+
+
 def test_mix_draws_by_probability_and_handles_odd_rows(spark):
     docs = table(spark, [f"word {k}" for k in range(3000)] + ODD)
     rows = mixing.mix(docs).collect()
