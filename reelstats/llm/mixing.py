@@ -23,6 +23,8 @@ TOPICS = {
 MARGINS = ("topic", "lang", "source")
 #: Target shares are the present token shares to this power, so that small sources gain.
 FLATTEN = 0.9
+#: Share of all words to draw; small enough that ordinary corpora can still meet their targets.
+DRAWN = 0.6
 
 
 def topic_of(text: Column) -> Column:
@@ -70,12 +72,28 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells
 
 
-def mix(docs: DataFrame, power: float = FLATTEN, seed: int = 0) -> DataFrame:
+def with_probability(cells: DataFrame, share: float) -> DataFrame:
+    """``cells`` with the ``probability`` that draws ``share`` of all ``tokens`` in proportion to ``weight``.
+
+    A cell that has fewer tokens than its part is drawn whole, and the others make up for it.
+    """
+    wanted, scale = F.col("weight"), 0.0
+    tokens, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    following = share * tokens / weight if weight else 0.0
+    while following > scale * (1 + 1e-9):
+        scale = following
+        whole = wanted * scale >= F.col("tokens")
+        full, rest = cells.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, wanted))).first()
+        following = (share * tokens - (full or 0)) / rest if rest else scale
+    return cells.withColumn("probability", F.least(F.lit(1.0), wanted * scale / F.col("tokens")))
+
+
+def mix(docs: DataFrame, power: float = FLATTEN, seed: int = 0, share: float = DRAWN) -> DataFrame:
     """``docs`` with ``topic``, ``n_words``, ``probability`` and ``drawn``.
 
     Each source, language and topic has a target share of the drawn words (see ``flat_targets``).
-    A document is drawn with the probability that gives its combination the raked weight; the most
-    wanted combination is drawn whole. Draws depend on the id and ``seed`` alone. A missing source or
+    A document is drawn with the probability that gives its combination the raked weight, scaled so that
+    ``share`` of all words is drawn; a combination too small for its weight is drawn whole. Draws depend on the id and ``seed`` alone. A missing source or
     language is a value of its own, a missing text has no words and the probability of its combination.
     """
     described = docs.withColumns({"n_words": F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), "topic": topic_of(F.coalesce("text", F.lit("")))})
@@ -84,9 +102,7 @@ def mix(docs: DataFrame, power: float = FLATTEN, seed: int = 0) -> DataFrame:
     store = Materializer(docs.sparkSession, "mixing")
     cells = store.save(cells)
     raked = rake(cells, {m: flat_targets(cells, m, power) for m in MARGINS})
-    rates = raked.withColumn("_rate", F.col("weight") / F.col("tokens"))
-    highest = rates.agg(F.max("_rate").alias("_highest"))
-    rates = rates.join(F.broadcast(highest)).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], (F.col("_rate") / F.col("_highest")).alias("probability"))
+    rates = with_probability(raked, share).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "probability")
     same = [keys[m] == F.col(f"_{m}") for m in MARGINS]
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / float(2**53)
     joined = described.drop("probability").join(rates, same, "left").drop(*[f"_{m}" for m in MARGINS])

@@ -138,6 +138,15 @@ def test_mix_draws_by_probability_and_handles_odd_rows(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_one_tiny_source_does_not_lower_the_drawn_share(spark):
+    docs = table(spark, [f"word {k} and some more words" for k in range(3000)])
+    odd = table(spark, ["four words of Latin"], 3000).selectExpr("doc_id", "text", "'la' lang", "'own' source", "n_chars", "name", "key", "id")
+    for some in (docs, docs.union(odd)):
+        rows = mixing.mix(some, share=0.5).collect()
+        assert sum(r.probability * r.n_words for r in rows) == pytest.approx(0.5 * sum(r.n_words for r in rows), rel=0.01)
+    assert next(r.probability for r in rows if r.source == "own") == 1
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = languages.held_out(spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")))
     model = languages.train(docs.where("not held_out"))
