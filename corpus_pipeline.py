@@ -15,6 +15,8 @@ from reelstats.llm.columns import documents
 from reelstats.session import Materializer
 
 SHARDS = 8
+#: Percent of their runs of words that near duplicates share, of which one is kept.
+SIMILAR = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -26,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    return duplicates.drop_near_duplicates(docs)
+    return duplicates.drop_near_duplicates(docs, SIMILAR)
 
 
 def keep_clear_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -30,8 +30,9 @@ from reelstats.session import Materializer
 
 #: Words of a shingle, values of a sketch, and neighbouring values that make a key of a list.
 SHINGLE, KEPT, KEY = 5, 64, 4
-#: Similarity of linked documents in percent, and the least estimate that is verified.
-SIMILAR, PLAUSIBLE = 85, 65
+#: Similarity of linked documents in percent unless another is given, the least that the keys are made
+#: for, and how far below it an estimate may be to be verified.
+SIMILAR, LEAST, MARGIN = 85, 80, 20
 #: Members of a list that are put in order at once, and the number of random orders.
 ORDERED, ORDERS = 10_000, 16
 #: Members of a list up to which all its groups are compared with one another.
@@ -56,20 +57,21 @@ def _keys(sketch: Column, size: Column) -> Column:
     return F.transform(starts, lambda k: F.xxhash64(F.slice(ring, k, KEY)))
 
 
-def plausible(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def plausible(sets: DataFrame, pairs: DataFrame, similar: int) -> DataFrame:
     """The distinct ``pairs`` of ids ``a, b`` whose sizes and sketches allow that they are similar."""
     one, two = (sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
     smallest = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, KEPT)
     common = F.size(F.array_intersect(smallest, F.array_intersect("s_a", "s_b")))
-    sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR
+    sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similar
     ordered = pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    return ordered.join(one, "a").join(two, "b").where(sized & (common * 100 >= F.size(smallest) * PLAUSIBLE)).select("a", "b")
+    return ordered.join(one, "a").join(two, "b").where(sized & (common * 100 >= F.size(smallest) * (similar - MARGIN))).select("a", "b")
 
 
-def inverted_lists(sets: DataFrame, store: Materializer) -> DataFrame:
+def inverted_lists(sets: DataFrame, similar: int, store: Materializer) -> DataFrame:
     """Rows ``key, id, n, rank`` of the lists with ``n`` > 1 members; ``rank`` grows with centrality."""
-    # different sets of fewer than six can't be similar enough
-    entries = sets.where("n_shingles >= 6").select("id", F.explode(_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
+    # smaller sets can't be similar enough to any other, not even with one value more
+    large = F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * similar
+    entries = sets.where(large).select("id", F.explode(_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
     lengths = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = store.save(entries.join(lengths, "key"))
     central = shared.groupBy("id").agg(F.sum("n").alias("score"))
@@ -87,7 +89,7 @@ def first_pairs(lists: DataFrame) -> DataFrame:
     return to_middle.union(beside.select("id", F.explode("others").alias("other")).where("other is not null"))
 
 
-def rare_lists(sets: DataFrame) -> DataFrame:
+def rare_lists(sets: DataFrame, similar: int) -> DataFrame:
     """Lists ``key, id, size, short`` by the rarest values of whole sets, given as ``id, every``.
 
     Values are ordered by how many sets hold them. Two similar sets share one of the first values of
@@ -99,11 +101,11 @@ def rare_lists(sets: DataFrame) -> DataFrame:
     own = Window.partitionBy("id")
     before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "key")) - 1
     placed = values.join(held, "key").withColumn("before", before)
-    short = F.col("before") * (100 + SIMILAR) <= F.col("size") * (100 - SIMILAR)
-    return placed.where(F.col("before") * 100 <= F.col("size") * (100 - SIMILAR)).select("key", "id", "size", short.alias("short"))
+    short = F.col("before") * (100 + similar) <= F.col("size") * (100 - similar)
+    return placed.where(F.col("before") * 100 <= F.col("size") * (100 - similar)).select("key", "id", "size", short.alias("short"))
 
 
-def pairs_between_groups(lists: DataFrame, groups: DataFrame, store: Materializer) -> DataFrame:
+def pairs_between_groups(lists: DataFrame, groups: DataFrame, similar: int, store: Materializer) -> DataFrame:
     """All pairs ``id, other`` within a list that are in different groups and may be similar.
 
     Members of a list's largest group meet only the members outside it.
@@ -113,13 +115,15 @@ def pairs_between_groups(lists: DataFrame, groups: DataFrame, store: Materialize
     largest = counts.groupBy("key").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     lists = store.save(lists.join(largest, "key").select("key", "id", "size", "short", "group", "largest"))
     others = lists.select("key", *[F.col(c).alias(f"_{c}") for c in ("id", "size", "short", "group")])
-    similar_size = F.least("size", "_size") * 100 >= F.greatest("size", "_size") * SIMILAR
+    similar_size = F.least("size", "_size") * 100 >= F.greatest("size", "_size") * similar
     listed = (F.col("short") & (F.col("size") <= F.col("_size"))) | (F.col("_short") & (F.col("_size") <= F.col("size")))
     met = lists.where("group != largest").join(others, "key").where((F.col("group") != F.col("_group")) & similar_size & listed)
     return met.select("id", F.col("_id").alias("other"))
 
 
-def remaining_pairs(docs: DataFrame, sets: DataFrame, lists: DataFrame, linked: DataFrame, store: Materializer) -> DataFrame:
+def remaining_pairs(
+    docs: DataFrame, sets: DataFrame, lists: DataFrame, linked: DataFrame, similar: int, store: Materializer
+) -> DataFrame:
     """Pairs ``id, other`` that share a list but are not yet ``linked``, however long the list is."""
     named = sets.select("id", "n_shingles").join(linked, "id", "left")
     named = store.save(named.select("id", F.col("n_shingles").alias("size"), F.coalesce("component", "id").alias("group")))
@@ -128,8 +132,8 @@ def remaining_pairs(docs: DataFrame, sets: DataFrame, lists: DataFrame, linked:
     members = store.save(members.join(mixed.select("key"), "key").select("key", "id", "n", "size"))
     few = members.where(F.col("n") <= FEW).select("key", "id", "size", F.lit(True).alias("short"))
     many = members.where(F.col("n") > FEW).select("id").distinct()
-    rare = rare_lists(whole_sets(docs, many, store))
-    return pairs_between_groups(few.union(rare), named.select("id", "group"), store)
+    rare = rare_lists(whole_sets(docs, many, store), similar)
+    return pairs_between_groups(few.union(rare), named.select("id", "group"), similar, store)
 
 
 def whole_sets(docs: DataFrame, ids: DataFrame, store: Materializer) -> DataFrame:
@@ -140,32 +144,34 @@ def whole_sets(docs: DataFrame, ids: DataFrame, store: Materializer) -> DataFram
     return store.save(texts.select("id", whole(F.col("text"))["every"].alias("every")))
 
 
-def verified(docs: DataFrame, pairs: DataFrame, store: Materializer) -> DataFrame:
+def verified(docs: DataFrame, pairs: DataFrame, similar: int, store: Materializer) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough."""
     sets = whole_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), store)
     one, two = (sets.select(F.col("id").alias(x), F.col("every").alias(f"s_{x}")) for x in "ab")
     both = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.size("s_a") + F.size("s_b") - both) * SIMILAR).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.size("s_a") + F.size("s_b") - both) * similar).select("a", "b")
 
 
-def groups_of_similar(docs: DataFrame, sets: DataFrame, store: Materializer) -> DataFrame:
+def groups_of_similar(docs: DataFrame, sets: DataFrame, similar: int, store: Materializer) -> DataFrame:
     """The groups of linked sets as ``id, component``; ``sets`` has ``id, n_shingles, sketch``."""
-    lists = inverted_lists(sets, store)
-    first = verified(docs, store.save(plausible(sets, first_pairs(lists))), store)
+    lists = inverted_lists(sets, similar, store)
+    first = verified(docs, store.save(plausible(sets, first_pairs(lists), similar)), similar, store)
     linked = store.save(connected_components(first).withColumnRenamed("node", "id"))
-    rest = store.save(plausible(sets, remaining_pairs(docs, sets, lists, linked, store)))
-    links = linked.select("id", "component").union(verified(docs, rest, store))
+    rest = store.save(plausible(sets, remaining_pairs(docs, sets, lists, linked, similar, store), similar))
+    links = linked.select("id", "component").union(verified(docs, rest, similar, store))
     return connected_components(links).withColumnRenamed("node", "id")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """One row a document: ``doc_id, n_shingles, component_id, kept``.
 
-    Documents whose sets overlap by at least ``SIMILAR`` percent of their union are linked.
+    Documents whose sets overlap by at least ``similar`` percent of their union, 80 or more, are linked.
     ``component_id`` is the smallest id reachable over links, ``kept`` marks the document that has
     it. A document without words is linked with nothing. ``doc_id`` tells documents apart: rows with
     one id are one document, and a row without an id stands alone and is kept.
     """
+    if not LEAST <= similar <= 100:
+        raise ValueError(f"similar must be from {LEAST} to 100 percent, not {similar}")
     store = Materializer(docs.sparkSession, "near-duplicates")
     described = per_text("n_shingles long, name binary, sketch array<long>", lambda: _sketch)
     sketches = store.save(docs.select("doc_id", described(F.col("text")).alias("x")).select("doc_id", "x.*"))
@@ -173,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")
     )
     classes = store.save(classes)
-    linked = groups_of_similar(docs, classes, store)
+    linked = groups_of_similar(docs, classes, similar, store)
     labels = classes.select("name", "id").join(linked, "id", "left").select("name", F.coalesce("component", "id").alias("component"))
     found = sketches.join(labels, "name", "left")
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id"))
@@ -182,9 +188,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return result
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates(docs, similar).where("not kept").select("doc_id")
     return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 

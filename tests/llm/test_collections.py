@@ -70,6 +70,14 @@ def test_similar_letters_are_found_among_many_from_one_template(spark):
     assert found == {k: k - k % 2 if k < 300 else k for k in range(800)}
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark, small_root):
+    rng = random.Random(6)
+    base = prose(rng, 182)
+    docs = table(spark, [" ".join(base + prose(rng, 18)) for _ in range(2)] + ["a b c d e f g h", "a b c d e f g h i"])  # 178 of 214, 4 of 5
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_root).collect()} == {0, 2}
+    assert duplicates.drop_near_duplicates(docs, 85).count() == 4
+
+
 def test_repeated_windows_equal_a_comparison_of_all_windows(spark, texts):
     first: dict[tuple, int] = {}
     expected = {}
