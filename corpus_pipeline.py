@@ -15,14 +15,18 @@ from reelstats.llm.columns import documents
 from reelstats.session import Materializer
 
 SHARDS = 8
+#: The least score of a document's language; below it, the text is less like any learned language than unlike.
+RESEMBLES = 0.5
 #: Percent of their runs of words that near duplicates share, of which one is kept.
 SIMILAR = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go."""
+    """Documents with letters that resemble a learned language; all with letters if none could be learned."""
     model = languages.train(languages.held_out(docs).where(~F.col("held_out")))
-    known = languages.identify(docs, model).where(F.col("language.lang_pred") != languages.UNKNOWN)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = languages.identify(docs, model).where((F.col("language.lang_pred") != languages.UNKNOWN) & (F.col("language.score") >= RESEMBLES))
     return known.select(docs.columns)
 
 

@@ -166,6 +166,19 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.language.lang_pred for r in languages.identify(table(spark, ["text"]), nothing).collect()} == {"und"}
 
 
+def test_pipeline_keeps_text_that_resembles_a_language(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    rng = random.Random(8)
+    # made up for the test: random letters in no language
+    noise = [(-k, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz   ") for _ in range(400)), None) for k in range(1, 21)]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(spark.createDataFrame(noise, docs.schema)), "")
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    clean = {r.doc_id for r in languages.held_out(docs).where(r"held_out and lang is not null and text rlike '\\p{L}'").collect()}
+    assert min(ids) >= 0 and len(clean & ids) > 0.99 * len(clean) > 100
+    unlabelled = table(spark, ["some text", "12 !", None]).withColumn("lang", languages.F.lit(None).cast("string"))
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()] == [0]
+
+
 def test_fingerprints_follow_shared_text(spark, texts):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(table(spark, texts)).collect()}
     assert len(rows) == len(texts)
