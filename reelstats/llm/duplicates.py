@@ -32,7 +32,7 @@ from reelstats.session import Materializer
 SHINGLE, KEPT, KEY = 5, 64, 4
 #: Similarity of linked documents in percent unless another is given, the least that the keys are made
 #: for, and how far below it an estimate may be to be verified.
-SIMILAR, LEAST, MARGIN = 85, 80, 20
+SIMILAR, LEAST, MARGIN = 85, 80, 30
 #: Members of a list that are put in order at once, and the number of random orders.
 ORDERED, ORDERS = 10_000, 16
 #: Members of a list up to which all its groups are compared with one another.

@@ -70,6 +70,14 @@ def test_similar_letters_are_found_among_many_from_one_template(spark):
     assert found == {k: k - k % 2 if k < 300 else k for k in range(800)}
 
 
+def test_low_estimates_are_verified(spark):
+    # 40 of the 64 smallest values of both sets are common
+    sketches = [(k, 500, [*range(40), *range(100 * k, 100 * k + 24)]) for k in (1, 2)]
+    sets = spark.createDataFrame(sketches, "id long, n_shingles long, sketch array<long>")
+    pairs = spark.createDataFrame([(2, 1)], "id long, other long")
+    assert [tuple(r) for r in duplicates.plausible(sets, pairs, 85).collect()] == [(1, 2)]
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark, small_root):
     rng = random.Random(6)
     base = prose(rng, 182)
