@@ -5,13 +5,14 @@ Inverted lists of the retained values bring similar documents together, the shar
 values of both sets that they have in common rules most pairs out, and the whole sets decide.
 
 Lists can be very long, so their members are first compared with the most central document, the one
-whose values most other documents share, with the next more central member and with their neighbours
-in one of a few random orders. Copies of one text are thus linked through it, whatever their number.
+whose values most other documents share. Copies of one text are thus linked through it, whatever their
+number. Members that it doesn't link meet their neighbours in a few orders.
 
 What can still be missing are links between the groups found so far. Short lists are then compared in
-full. Members of long ones, such as letters from one template, get new lists by the runs that are
-rare among them: similar sets must share one of their few rarest, so no such link is lost, and what
-merely stands in the template brings nobody together.
+full. Members of long ones, such as letters from one template, are described by what sets them apart
+from the centre: values that one of the two has and the other lacks. Similar sets that are far from the
+centre must share many of those, so no such link is lost, and what merely stands in the template brings
+nobody together.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ SIMILAR, LEAST, MARGIN = 85, 80, 30
 #: Members of a list that are put in order at once, and the number of random orders.
 ORDERED, ORDERS = 10_000, 16
 #: Members of a list up to which all its groups are compared with one another.
-FEW = 50
+FEW = 8
+#: Numbers of 64 bits that tell at once how many values two sets can have in common at most.
+BITS = [f"bits{k}" for k in range(4)]
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -68,41 +71,62 @@ def plausible(sets: DataFrame, pairs: DataFrame, similar: int) -> DataFrame:
 
 
 def inverted_lists(sets: DataFrame, similar: int, store: Materializer) -> DataFrame:
-    """Rows ``key, id, n, rank`` of the lists with ``n`` > 1 members; ``rank`` grows with centrality."""
+    """Rows ``key, id, n, rank, centre`` of the lists with ``n`` > 1 members; ``rank`` grows with centrality."""
     # smaller sets can't be similar enough to any other, not even with one value more
     large = F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * similar
     entries = sets.where(large).select("id", F.explode(_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
     lengths = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = store.save(entries.join(lengths, "key"))
     central = shared.groupBy("id").agg(F.sum("n").alias("score"))
-    return store.save(shared.join(central, "id").select("key", "id", "n", F.struct("score", "id").alias("rank")))
+    ranked = store.save(shared.join(central, "id").select("key", "id", "n", F.struct("score", "id").alias("rank")))
+    middle = ranked.groupBy("key").agg(F.max("rank").alias("top"))
+    return store.save(ranked.join(middle, "key").select("key", "id", "n", "rank", F.col("top.id").alias("centre")))
 
 
-def first_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs ``id, other`` of each member with the most central one of its list and with its neighbours."""
-    middle = lists.groupBy("key").agg(F.max("rank").alias("top"))
-    to_middle = lists.join(middle, "key").select("id", F.col("top.id").alias("other"))
+def neighbours(lists: DataFrame) -> DataFrame:
+    """Pairs ``id, other`` of members that follow one another by centrality or in one of a few random orders."""
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / ORDERED))
     shuffled = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)))
-    neighbours = [F.lead("id").over(Window.partitionBy("key", part).orderBy(*order)) for order in (["rank"], [shuffled, "id"])]
-    beside = lists.select("id", F.array(*neighbours).alias("others"))
-    return to_middle.union(beside.select("id", F.explode("others").alias("other")).where("other is not null"))
+    beside = [F.lead("id").over(Window.partitionBy("key", part).orderBy(*order)) for order in (["rank"], [shuffled, "id"])]
+    beside = lists.select("id", F.array(*beside).alias("others"))
+    return beside.select("id", F.explode("others").alias("other")).where("other is not null")
 
 
-def rare_lists(sets: DataFrame, similar: int) -> DataFrame:
-    """Lists ``key, id, size, short`` by the rarest values of whole sets, given as ``id, every``.
+def whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole sets of the documents with the given ``id``, as ``id, every``."""
+    # the ids grow with the documents, so they are never broadcast
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids.hint("merge"), "id").dropDuplicates(["id"])
+    whole = per_text("every array<long>", lambda: lambda text: (shingles(text),))
+    return texts.select("id", whole(F.col("text"))["every"].alias("every"))
 
-    Values are ordered by how many sets hold them. Two similar sets share one of the first values of
-    both, so many that the rest would be too few; of the smaller set fewer values are needed, those
-    marked ``short``. Values of a single set count in the order but make no list.
+
+def from_centres(members: DataFrame, whole: DataFrame, similar: int, store: Materializer) -> tuple[DataFrame, DataFrame]:
+    """What sets the members of long lists, given as ``id, centre``, apart from their centre.
+
+    Returns lists ``key, id, size, apart, left, spare, *BITS`` by such values, and pairs ``id, other`` with the
+    member nearest to the centre. Sets with ``apart`` such values can be similar in two ways: both are so
+    near to the centre that they are similar to that nearest member as well, or they share enough of the
+    values. The rarest come first, and ``left`` are those from the list's value on that others have too. A
+    list is left out where these are too few for any similar set. Each value sets one of the ``BITS``, and
+    ``spare`` values found their bit set: two sets share no more values than bits and spare ones.
     """
-    values = sets.select("id", F.size("every").alias("size"), F.explode("every").alias("key"))
-    held = values.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
-    own = Window.partitionBy("id")
-    before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "key")) - 1
-    placed = values.join(held, "key").withColumn("before", before)
-    short = F.col("before") * (100 + similar) <= F.col("size") * (100 - similar)
-    return placed.where(F.col("before") * 100 <= F.col("size") * (100 - similar)).select("key", "id", "size", short.alias("short"))
+    middle = whole.select(F.col("id").alias("centre"), F.col("every").alias("middle"))
+    both = members.join(whole, "id").join(middle, "centre")
+    difference = F.concat(F.array_except("every", "middle"), F.array_except("middle", "every"))
+    both = store.save(both.select("id", "centre", F.size("every").alias("size"), difference.alias("values")))
+    distance = F.size("values") * (100 + similar) - F.col("size") * (100 - similar)
+    nearest = both.groupBy("centre").agg(F.min_by("id", F.struct(distance, "id")).alias("other"))
+    values = both.select("id", "centre", "size", F.size("values").alias("apart"), F.explode("values").alias("value"))
+    held = values.groupBy("centre", "value").agg(F.count("*").alias("held")).where("held > 1")
+    own = Window.partitionBy("id", "centre")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("held", "value")) + 1
+    bit = F.expr("shiftleft(1L, cast(pmod(value, 64) as int))")
+    bits = {name: F.bit_or(F.when(F.pmod(F.shiftright("value", 6), F.lit(4)) == k, bit).otherwise(0)).over(own) for k, name in enumerate(BITS)}
+    spare = F.count("*").over(own) - sum(F.bit_count(name) for name in BITS)
+    placed = values.join(held, ["centre", "value"]).withColumns({"left": left, **bits}).withColumn("spare", spare)
+    enough = (F.col("apart") - F.col("left")) * similar <= F.col("size") * (100 - similar)
+    lists = placed.where(enough).select(F.xxhash64("centre", "value").alias("key"), "id", "size", "apart", "left", "spare", *BITS)
+    return lists, both.join(nearest, "centre").select("id", "other")
 
 
 def pairs_between_groups(lists: DataFrame, groups: DataFrame, similar: int, store: Materializer) -> DataFrame:
@@ -113,41 +137,33 @@ def pairs_between_groups(lists: DataFrame, groups: DataFrame, similar: int, stor
     lists = lists.join(groups, "id")
     counts = lists.groupBy("key", "group").agg(F.count("*").alias("n"))
     largest = counts.groupBy("key").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    lists = store.save(lists.join(largest, "key").select("key", "id", "size", "short", "group", "largest"))
-    others = lists.select("key", *[F.col(c).alias(f"_{c}") for c in ("id", "size", "short", "group")])
-    similar_size = F.least("size", "_size") * 100 >= F.greatest("size", "_size") * similar
-    listed = (F.col("short") & (F.col("size") <= F.col("_size"))) | (F.col("_short") & (F.col("_size") <= F.col("size")))
-    met = lists.where("group != largest").join(others, "key").where((F.col("group") != F.col("_group")) & similar_size & listed)
+    lists = store.save(lists.join(largest, "key").drop("groups"))
+    others = lists.select("key", *[F.col(c).alias(f"_{c}") for c in ("id", "size", "apart", "left", "spare", *BITS, "group")])
+    sizes = F.least("size", "_size") * 100 >= F.greatest("size", "_size") * similar
+    needed = (F.col("apart") + F.col("_apart")) * (100 + similar) - (F.col("size") + F.col("_size")) * (100 - similar)
+    bits = sum(F.bit_count(F.col(name).bitwiseAND(F.col(f"_{name}"))) for name in BITS)
+    enough = 2 * F.least("left", "_left", bits + F.least("spare", "_spare")) * (100 + similar) >= needed
+    met = lists.where("group != largest").join(others, "key").where((F.col("group") != F.col("_group")) & sizes & enough)
     return met.select("id", F.col("_id").alias("other"))
 
 
-def remaining_pairs(
-    docs: DataFrame, sets: DataFrame, lists: DataFrame, linked: DataFrame, similar: int, store: Materializer
-) -> DataFrame:
-    """Pairs ``id, other`` that share a list but are not yet ``linked``, however long the list is."""
+def remaining_pairs(sets: DataFrame, whole: DataFrame, lists: DataFrame, links: DataFrame, similar: int, store: Materializer) -> DataFrame:
+    """Pairs ``id, other`` that share a list but are not yet connected by ``links``, however long the list is."""
+    linked = connected_components(links).withColumnRenamed("node", "id")
     named = sets.select("id", "n_shingles").join(linked, "id", "left")
     named = store.save(named.select("id", F.col("n_shingles").alias("size"), F.coalesce("component", "id").alias("group")))
-    members = lists.select("key", "id", "n").join(named, "id")
+    members = lists.join(named, "id")
     mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    members = store.save(members.join(mixed.select("key"), "key").select("key", "id", "n", "size"))
-    few = members.where(F.col("n") <= FEW).select("key", "id", "size", F.lit(True).alias("short"))
-    many = members.where(F.col("n") > FEW).select("id").distinct()
-    rare = rare_lists(whole_sets(docs, many, store), similar)
-    return pairs_between_groups(few.union(rare), named.select("id", "group"), similar, store)
-
+    members = store.save(members.join(mixed.select("key"), "key").select("key", "id", "n", "centre", "size"))
+    few = members.where(F.col("n") <= FEW).select("key", "id", "size", *[F.lit(0).alias(c) for c in ("apart", "left", "spare", *BITS)])
+    many = members.where((F.col("n") > FEW) & (F.col("id") != F.col("centre"))).select("id", "centre").distinct()
+    rare, nearest = from_centres(many, whole, similar, store)
+    return pairs_between_groups(few.union(rare), named.select("id", "group"), similar, store).union(nearest)
 
-def whole_sets(docs: DataFrame, ids: DataFrame, store: Materializer) -> DataFrame:
-    """The whole sets of the documents with the given ``id``, as ``id, every``."""
-    # the ids grow with the documents, so they are never broadcast
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids.hint("merge"), "id").dropDuplicates(["id"])
-    whole = per_text("every array<long>", lambda: lambda text: (shingles(text),))
-    return store.save(texts.select("id", whole(F.col("text"))["every"].alias("every")))
 
-
-def verified(docs: DataFrame, pairs: DataFrame, similar: int, store: Materializer) -> DataFrame:
-    """The ``pairs`` whose whole sets are similar enough."""
-    sets = whole_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), store)
-    one, two = (sets.select(F.col("id").alias(x), F.col("every").alias(f"s_{x}")) for x in "ab")
+def verified(whole: DataFrame, pairs: DataFrame, similar: int) -> DataFrame:
+    """The ``pairs`` whose ``whole`` sets are similar enough."""
+    one, two = (whole.select(F.col("id").alias(x), F.col("every").alias(f"s_{x}")) for x in "ab")
     both = F.size(F.array_intersect("s_a", "s_b"))
     return pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.size("s_a") + F.size("s_b") - both) * similar).select("a", "b")
 
@@ -155,10 +171,15 @@ def verified(docs: DataFrame, pairs: DataFrame, similar: int, store: Materialize
 def groups_of_similar(docs: DataFrame, sets: DataFrame, similar: int, store: Materializer) -> DataFrame:
     """The groups of linked sets as ``id, component``; ``sets`` has ``id, n_shingles, sketch``."""
     lists = inverted_lists(sets, similar, store)
-    first = verified(docs, store.save(plausible(sets, first_pairs(lists), similar)), similar, store)
-    linked = store.save(connected_components(first).withColumnRenamed("node", "id"))
-    rest = store.save(plausible(sets, remaining_pairs(docs, sets, lists, linked, similar, store), similar))
-    links = linked.select("id", "component").union(verified(docs, rest, similar, store))
+    whole = store.save(whole_sets(docs, lists.select("id").distinct()))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return store.save(verified(whole, store.save(plausible(sets, pairs, similar)), similar))
+
+    links = confirmed(lists.select("id", F.col("centre").alias("other")))
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = links.union(confirmed(neighbours(lists.where(F.col("n") > FEW).join(linked, "id", "left_anti"))))
+    links = links.union(confirmed(remaining_pairs(sets, whole, lists, links, similar, store)))
     return connected_components(links).withColumnRenamed("node", "id")
 
 

@@ -10,10 +10,10 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.columns import documents, per_text
+from reelstats.llm.columns import documents, per_texts
 from reelstats.session import new_run_dir, path_exists
 
-#: Words whose counts a Python process keeps at hand, also for its later tasks.
+#: Words whose counts a Python process keeps at hand, also for its later tasks; up to twice as many for a while.
 WORDS_KEPT = 300_000
 
 
@@ -37,25 +37,30 @@ def _library(name: str, content: bytes) -> tuple[Callable[[list[str]], list[int]
 
 
 @lru_cache(maxsize=1)
-def counter(name: str, content: bytes) -> Callable[[str | None], int]:
-    """Counts the tokens of a text as the tokenizer's library does, without added special tokens.
+def counter(name: str, content: bytes) -> Callable[[list[str | None]], list[int]]:
+    """Counts the tokens of texts as the tokenizer's library does, without added special tokens.
 
     Where the tokenizer drops white space, no token spans it, and a text has as many tokens as its
-    words together; each word is then encoded once and its count kept.
+    words together; each word is then encoded once and its count kept. When too many are kept, those that
+    didn't occur since the last time are forgotten.
     """
     count, by_word = _library(name, content)
     if not by_word:
-        return lambda text: count([text or ""])[0]
+        return lambda texts: count([text or "" for text in texts])
     known: dict[bytes, int] = {}
-
-    def of(text: str | None) -> int:
-        words = (text or "").encode("utf-8", "replace").split()
-        if new := list({w for w in words if w not in known}):
-            if len(known) > WORDS_KEPT:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, count([w.decode() for w in new]), strict=True))
-        return sum(map(known.__getitem__, words))
+    older: dict[bytes, int] = {}
+
+    def of(texts: list[str | None]) -> list[int]:
+        nonlocal known, older
+        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        missing = set().union(*split).difference(known)
+        known.update({w: older[w] for w in missing if w in older})
+        new = [w for w in missing if w not in known]
+        known.update(zip(new, count([w.decode() for w in new]), strict=True))
+        totals = [sum(map(known.__getitem__, words)) for words in split]
+        if len(known) > WORDS_KEPT:
+            known, older = {}, known
+        return totals
 
     return of
 
@@ -63,6 +68,8 @@ def counter(name: str, content: bytes) -> Callable[[str | None], int]:
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     """``docs`` with ``n_tokens``, the number of tokens of each whole text; a null text has none.
 
+    A column of that name is replaced.
+
     ``tokenizer`` is the path of a ``.json`` or ``.model`` file on the driver, which sends it to the
     tasks. ``cache`` is a folder in shared storage, made when missing. It keeps one count for each
     digest of a text and version of a tokenizer. Only texts without a count are encoded, equal ones
@@ -76,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     if _library(tokenizer, content)[1]:
         text = F.regexp_replace(text, r"[\t-\r ]+", " ")
-    digests = docs.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    digests = docs.drop("n_tokens").withColumn("_digest", F.unhex(F.sha2(text, 256)))
     shared = spark.sparkContext.broadcast(content)
 
     def stored() -> DataFrame:
@@ -88,11 +95,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     if path_exists(spark, cache):
         misses = misses.join(stored(), "_digest", "left_anti")
 
-    def start() -> Callable[[str | None], tuple]:
+    def start() -> Callable[[list[str | None]], list[tuple]]:
         of = counter(tokenizer, shared.value)
-        return lambda text: (of(text),)
+        return lambda texts: [(n,) for n in of(texts)]
 
-    counted = misses.select("_digest", per_text("n long", start)(F.col("text"))["n"].alias("n_tokens"), F.lit(version).alias("version"))
+    counted = misses.select("_digest", per_texts("n long", start)(F.col("text"))["n"].alias("n_tokens"), F.lit(version).alias("version"))
     counted.write.mode("append").parquet(cache)
     return digests.join(stored(), "_digest").drop("_digest")
 

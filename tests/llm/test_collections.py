@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from reelstats.llm import duplicates, fingerprints, languages, mixing, repeats, shards
+from reelstats.session import Materializer
 from tests.llm.helpers import ODD, plain_words, table
 
 
@@ -70,6 +71,26 @@ def test_similar_letters_are_found_among_many_from_one_template(spark):
     assert found == {k: k - k % 2 if k < 300 else k for k in range(800)}
 
 
+def test_pairs_of_letters_just_below_the_limit_grow_with_their_number(spark):
+    rng = random.Random(7)
+    template, counts = prose(rng, 200), []
+    for size in (200, 800):
+        letters = []
+        for _ in range(size):  # three words of each are changed: 166 of 226 runs are common to most pairs
+            copy = list(template)
+            for at in rng.sample(range(200), 3):
+                copy[at] = prose(rng, 1)[0]
+            letters.append(" ".join(copy))
+        docs, store = table(spark, letters), Materializer(spark, "test-letters")
+        described = duplicates.per_text("n_shingles long, name binary, sketch array<long>", lambda: duplicates._sketch)
+        sets = store.save(docs.select(docs.doc_id.alias("id"), described(docs.text).alias("x")).select("id", "x.*"))
+        lists = duplicates.inverted_lists(sets, 85, store)
+        whole = store.save(duplicates.whole_sets(docs, lists.select("id").distinct()))
+        none = spark.createDataFrame([], "a long, b long")
+        counts.append(duplicates.remaining_pairs(sets, whole, lists, none, 85, store).distinct().count())
+    assert counts[1] < 5 * counts[0] and counts[1] < 10 * 800
+
+
 def test_low_estimates_are_verified(spark):
     # 40 of the 64 smallest values of both sets are common
     sketches = [(k, 500, [*range(40), *range(100 * k, 100 * k + 24)]) for k in (1, 2)]
