@@ -27,13 +27,36 @@ TEMPLATES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("gpl", "licensed under the GNU General Public License, version"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
     ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike International License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution International License"),
 ]
+#: Names of licences that share one wording, which holds the name in full.
+VARIANTS = [
+    (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation",
+        {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License", "agpl": "GNU Affero General Public License"},
+    ),
+    (
+        "licensed under the {}, version",
+        {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License", "agpl": "GNU Affero General Public License"},
+    ),
+    (
+        "This work is licensed under a Creative Commons {}",
+        {
+            "cc-by": "Attribution",
+            "cc-by-sa": "Attribution-ShareAlike",
+            "cc-by-nc": "Attribution-NonCommercial",
+            "cc-by-nd": "Attribution-NoDerivatives",
+            "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+            "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+        },
+    ),
+]
+TEMPLATES += [(label, wording.format(name)) for wording, names in VARIANTS for label, name in names.items()]
+#: Words that tell such licences apart. A span needs those of its template and no others, also not in the
+#: few words after it.
+TELLING = re.compile(rb"(lesser|affero)|share ?(alike)|non ?(commercial)|no ?(deriv)")
+AFTER = 6
 #: Shortest run of words that counts towards a template, most words between two chained runs,
 #: and the share of a template that must be covered.
 MIN_RUN, MAX_GAP, MIN_COVER = 4, 8, 0.7
@@ -106,15 +129,21 @@ class SuffixAutomaton:
         return new
 
 
+def telling(words: list[bytes]) -> set[tuple[bytes, ...]]:
+    """Which words that tell licences apart stand among ``words``."""
+    return set(TELLING.findall(b" ".join(words)))
+
+
 @cache
-def _licences() -> tuple[SuffixAutomaton, list[str], list[int]]:
+def _licences() -> tuple[SuffixAutomaton, list[str], list[int], list[set]]:
     lists = [words_of(x) for x in PHRASES] + [words_of(text) for _, text in TEMPLATES]
-    return SuffixAutomaton(lists), [*PHRASES.values(), *(label for label, _ in TEMPLATES)], [len(x) for x in lists]
+    labels = [*PHRASES.values(), *(label for label, _ in TEMPLATES)]
+    return SuffixAutomaton(lists), labels, [len(x) for x in lists], [telling(x) for x in lists]
 
 
 def scan_text(text: str | None) -> tuple:
     """Licences of one text; see ``scan`` for the fields."""
-    automaton, labels, sizes = _licences()
+    automaton, labels, sizes, marks = _licences()
     following, link, length, whole = automaton.next, automaton.link, automaton.length, automaton.whole
     words = words_of(text)
     named: list[tuple[int, int]] = []
@@ -136,7 +165,9 @@ def scan_text(text: str | None) -> tuple:
     if run >= MIN_RUN:
         long.append((len(words) - run, len(words), state))
 
-    spans, score = _spans(long, automaton, sizes)
+    chains = [x for x in _chains(long, automaton, sizes) if telling(words[x[2] : x[3] + AFTER]) == marks[x[1]]]
+    spans = [(number, start, end) for share, number, start, end in chains if share >= MIN_COVER]
+    score = min(1.0, max((x[0] for x in chains), default=0.0))
     base = sorted({labels[number] for _, number in named})
     starts = [start for start, _ in named]
     found = sorted({*base, *(labels[number] for number, _, _ in spans)})
@@ -146,8 +177,8 @@ def scan_text(text: str | None) -> tuple:
     )
 
 
-def _spans(long: list[tuple[int, int, int]], automaton: SuffixAutomaton, sizes: list[int]) -> tuple[list, float]:
-    """Chains of long runs that go forward in one template: those that cover enough of it, and the best share."""
+def _chains(long: list[tuple[int, int, int]], automaton: SuffixAutomaton, sizes: list[int]) -> list[tuple[float, int, int, int]]:
+    """Chains of long runs that go forward in one template: covered share, template, start and end in the text."""
     open_chains: dict[int, list[int]] = {}  # by template: start and end in the text, end in the template, words covered
     done: list[tuple[int, list[int]]] = []
     for start, end, state in long:
@@ -165,8 +196,7 @@ def _spans(long: list[tuple[int, int, int]], automaton: SuffixAutomaton, sizes:
                 done.append((number, chain))
             open_chains[number] = [start, end, place, end - start]
     done += open_chains.items()
-    shares = [(chain[3] / sizes[number], number, chain) for number, chain in done]
-    return [(n, c[0], c[1]) for share, n, c in shares if share >= MIN_COVER], min(1.0, max((x[0] for x in shares), default=0.0))
+    return [(chain[3] / sizes[number], number, chain[0], chain[1]) for number, chain in done]
 
 
 FIELDS = (

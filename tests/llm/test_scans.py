@@ -55,6 +55,30 @@ def test_other_secrets():
     assert secrets.scan_text(f"é {made_up} -----BEGIN RSA PRIVATE KEY-----", secrets.compiled())[4] == "github:2:42,private_key:43:74"
 
 
+CREATIVE = "This work is licensed under a Creative Commons {} 4.0 International License."
+GNU = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version 3 or later."
+
+
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        (CREATIVE.format("Attribution"), "cc-by"),
+        (CREATIVE.format("Attribution-ShareAlike"), "cc-by-sa"),
+        (CREATIVE.format("Attribution-NonCommercial"), "cc-by-nc"),
+        (CREATIVE.format("Attribution-Non Commercial-Share Alike"), "cc-by-nc-sa"),
+        (CREATIVE.format("Attribution-NoDerivatives"), "cc-by-nd"),
+        (CREATIVE.format("Attribution-NonCommercial-NoDerivs"), "cc-by-nc-nd"),
+        (GNU.format("General Public License"), "gpl"),
+        (GNU.format("Lesser General Public License"), "lgpl"),
+        (GNU.format("Affero General Public License"), "agpl"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "lgpl"),
+        ("Licensed under the GNU General Public License, version 2", "gpl"),
+    ],
+)
+def test_licences_with_nearly_the_same_wording_are_told_apart(text, label):
+    assert licences.scan_text("Notice. " + text + " And so on.")[5] == label
+
+
 @pytest.mark.parametrize("scan, column", [(licences.scan, "licence"), (secrets.scan, "secrets")])
 def test_scans_keep_rows_and_columns(spark, scan, column):
     docs = table(spark, ODD)
