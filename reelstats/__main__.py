@@ -31,6 +31,8 @@ PLAN_MODULES = [
     "reelstats.plans.bridge",
     "reelstats.plans.conversions",
     "reelstats.plans.models",
+    "reelstats.plans.pairs",
+    "reelstats.plans.refresh",
     "reelstats.plans.sql_queries",
     "reelstats.streaming.jobs",
 ]

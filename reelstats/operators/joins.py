@@ -15,7 +15,7 @@ column types, so a null key never matches and ``-1`` is an ordinary value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -134,6 +134,43 @@ def grouped_join(
     )
 
 
+#: Rows of one key that are numbered by one task in a blocked join.
+NUMBERED_AT_ONCE = 100_000
+
+
+def blocked_join(small: DataFrame, big: DataFrame, small_key: str | int, big_key: str | int, max_pairs: int = 1000) -> DataFrame:
+    """The pairs of an inner join in lists of at most ``max_pairs``, several for a key that has more.
+
+    Returns the key, ``block`` (from 1, different for each row of a key), ``pairs`` (array of
+    ``struct(big, small)``) and ``n_pairs``. Both sides of a key are cut into blocks, and every pair of blocks
+    makes a row, so no value grows with the key. The rows of a hot key on the big side are dealt over
+    several tasks, each of which gets all small rows of the key.
+    """
+    bk, sk = key_name(big, big_key), key_name(small, small_key)
+    if max_pairs < 1:
+        raise ValueError(f"max_pairs must be at least 1, not {max_pairs}")
+    sides = [df.where(F.col(k).isNotNull()).select(F.col(k).alias("_key"), F.struct(*df.columns).alias("_row")) for df, k in ((big, bk), (small, sk))]
+    counts = [df.groupBy("_key").agg(F.count("*").alias(n)) for df, n in zip(sides, ("_big", "_small"), strict=True)]
+    width = F.least("_small", F.greatest(F.lit(int(max_pairs**0.5)), F.floor(F.lit(max_pairs) / F.col("_big"))))
+    plan = counts[0].join(counts[1], "_key").withColumn("_width", width)
+    plan = plan.withColumn("_height", F.floor(F.lit(max_pairs) / F.col("_width"))).withColumn("_deals", F.ceil(F.col("_big") / NUMBERED_AT_ONCE))
+
+    def blocks(side: DataFrame, size: str, keys: list[str], name: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("_row"))) - 1
+        numbered = side.withColumn("_block", F.floor(place / F.col(size)))
+        return numbered.groupBy(*keys, "_block").agg(F.collect_list("_row").alias(name), F.any_value("_deals").alias("_deals"), F.any_value("_blocks").alias("_blocks"))
+
+    plan = plan.withColumn("_blocks", F.ceil(F.col("_small") / F.col("_width")))
+    large = sides[0].join(plan, "_key").withColumn("_deal", F.pmod(F.xxhash64("_row"), "_deals"))
+    large = blocks(large, "_height", ["_key", "_deal"], "_bigs").drop("_blocks")
+    little = blocks(sides[1].join(plan, "_key"), "_width", ["_key"], "_smalls").withColumnRenamed("_block", "_column")
+    little = little.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.col("_deals") - 1))).drop("_deals")
+    pairs = F.flatten(F.transform("_bigs", lambda b: F.transform("_smalls", lambda s: F.struct(b.alias("big"), s.alias("small")))))
+    block = (F.col("_block") * F.col("_deals") + F.col("_deal")) * F.col("_blocks") + F.col("_column") + 1
+    joined = large.join(little, ["_key", "_deal"])
+    return joined.select(F.col("_key").alias(bk), block.cast("long").alias("block"), pairs.alias("pairs")).withColumn("n_pairs", F.size("pairs").cast("long"))
+
+
 def tagged_union(first: DataFrame, second: DataFrame, tag: str = "tag") -> DataFrame:
     """Bag union matched by column name, each row tagged 1 or 2 by origin.
 

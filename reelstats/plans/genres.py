@@ -13,7 +13,7 @@ exactly as stored (case and spaces matter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import release_year, utc_month
@@ -395,8 +395,6 @@ def top_rated_movies_per_genre(
     The rank filter lets Spark cut each genre to ``k`` rows per task before the
     shuffle (a window group limit), so no task sorts a whole genre.
     """
-    from pyspark.sql import Window
-
     m = (
         movie_means(ratings)
         .where(F.col("n_ratings") >= min_ratings)
@@ -524,6 +522,43 @@ def approx_median_rating_per_genre(ratings: DataFrame, movie_genres: DataFrame,
 # Runners.
 
 
+def genre_summary_keywords(movies: DataFrame, movie_genres: DataFrame, top: int = 20) -> DataFrame:
+    """Per genre, the words whose share of its movies' summaries most exceeds their share of all summaries.
+
+    A word counts once for each distinct movie and summary. Its score is the number of summaries of the
+    genre with it, times the logarithm of the ratio of the two shares. Only counts are joined, never texts.
+    """
+    docs = movies.where(F.col("summary").isNotNull()).select("movie_id", "summary").distinct()
+    found = F.array_distinct(F.regexp_extract_all(F.lower("summary"), F.lit(r"([\p{L}\p{Nd}]+)"), 1))
+    words = docs.select("movie_id", F.explode(found).alias("word"))
+    listed = movie_genres.select("movie_id", "genre").distinct()
+    in_genre = words.join(listed, "movie_id").groupBy("genre", "word").agg(F.count("*").alias("n_docs"))
+    everywhere = words.groupBy("word").agg(F.count("*").alias("_d"))
+    sizes = docs.join(listed, "movie_id").groupBy("genre").agg(F.count("*").alias("_g"))
+    total = docs.agg(F.count("*")).first()[0]
+    score = F.round(F.col("n_docs") * F.log((F.col("n_docs") / F.col("_g")) / (F.col("_d") / F.lit(total))), 6)
+    scored = in_genre.join(everywhere, "word").join(sizes, "genre").withColumn("score", score).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("genre", "rank", "word", "n_docs", "score")
+
+
+GENRE_SUMMARY_KEYWORDS_SQL = r"""
+WITH docs AS (SELECT DISTINCT movie_id, summary FROM movies WHERE summary IS NOT NULL),
+words AS (SELECT movie_id, unnest(list_distinct(regexp_extract_all(lower(summary), '[\p{L}\p{Nd}]+'))) AS word FROM docs),
+listed AS (SELECT DISTINCT movie_id, genre FROM movie_genres),
+g AS (SELECT genre, count(*) AS g FROM docs JOIN listed USING (movie_id) GROUP BY genre),
+d AS (SELECT word, count(*) AS d FROM words GROUP BY word),
+n AS (SELECT genre, word, count(*) AS n_docs FROM words JOIN listed USING (movie_id) GROUP BY genre, word),
+scored AS (
+  SELECT genre, word, n_docs, round(n_docs * ln((n_docs / g) / (d / (SELECT count(*) FROM docs))), 6) AS score
+  FROM n JOIN g USING (genre) JOIN d USING (word)
+)
+SELECT genre, rank, word, n_docs, score
+FROM (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY score DESC, word)::INT AS rank FROM scored WHERE score > 0)
+WHERE rank <= 20
+"""
+
+
 def genre_rating_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return genre_rating_stats(tables.ratings(spark, root), tables.movie_genres(spark, root))
 
@@ -589,3 +624,7 @@ def approx_distinct_raters_per_genre_job(spark: SparkSession, root: str) -> Data
 
 def approx_median_rating_per_genre_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_rating_per_genre(tables.ratings(spark, root), tables.movie_genres(spark, root))
+
+
+def genre_summary_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    return genre_summary_keywords(tables.movies(spark, root), tables.movie_genres(spark, root))
