@@ -30,6 +30,7 @@ PLAN_MODULES = [
     "reelstats.plans.genres",
     "reelstats.plans.bridge",
     "reelstats.plans.conversions",
+    "reelstats.plans.estimates",
     "reelstats.plans.models",
     "reelstats.plans.pairs",
     "reelstats.plans.refresh",

@@ -22,7 +22,7 @@ from reelstats.functions.columns import utc_day
 from reelstats.plans.genres import genre_rating_stats
 from reelstats.session import new_run_dir
 from reelstats.sources import lines, tables
-from reelstats.streaming.sinks import SnapshotSink, UpsertSink, read_latest, run_until_caught_up, table_stream
+from reelstats.streaming.sinks import SnapshotSink, UpsertSink, read_buckets, read_latest, run_until_caught_up, table_stream
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 QUARANTINE_LINES = ["drop_file", "line_no", "line"]
@@ -343,7 +343,7 @@ def latest_ratings_stream(
         .foreachBatch(UpsertSink(f"{out}/table", ["user_id", "movie_id"], LATEST_SCHEMA))
     )
     run_until_caught_up(spark, writer, state_partitions=state_partitions)
-    return read_latest(spark, f"{out}/table", LATEST_SCHEMA)
+    return read_buckets(spark, f"{out}/table", LATEST_SCHEMA)
 
 
 SESSION_SCHEMA = T.StructType(

@@ -12,10 +12,11 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelstats.session import is_dir, list_subdirs, publish, remove_own_dir
+from reelstats.session import is_dir, list_subdirs, path_exists, publish, remove_own_dir
 from reelstats.sources import tables
 
 _PREFIX = "batch="
@@ -74,42 +75,68 @@ class SnapshotSink:
         self._written = [final]
 
 
+#: Which folder holds the current rows of each bucket of a keyed table, and how many buckets there are.
+MANIFEST = T.StructType().add("bucket", T.IntegerType()).add("folder", T.StringType()).add("buckets", T.IntegerType())
+#: Buckets of a new keyed table. Spark writes only those that a batch touches, so large tables need more.
+BUCKETS = 64
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a keyed table written by ``UpsertSink``; an empty table if there is none."""
+    folders = [r.folder for r in read_latest(spark, path, MANIFEST).collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 class UpsertSink:
     """``foreachBatch`` writer that merges update-mode rows into a table keyed by ``keys``.
 
-    Each batch carries the full new value of every key it touches, so merging
-    replaces those keys: the new version is the previous one without the touched
-    keys, plus the batch. Replacing is idempotent, so a replayed batch changes
-    nothing.
+    Each batch carries the full new value of every key it touches, so merging replaces those keys. The
+    table is cut into ``buckets`` by a hash of the keys; a batch rewrites the buckets that hold its keys
+    and leaves the files of all others alone. The manifest of the batch then names the current folder of
+    each bucket, and publishing it makes the whole batch visible at once. Replacing is idempotent, so a
+    replayed batch changes nothing. A table keeps the number of buckets it was started with.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = BUCKETS):
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.buckets = buckets
         self._written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         final = f"{self.path}/{_version_name(batch_id)}"
+        mark = uuid.uuid4().hex[:12]
         cols = [f.name for f in self.schema.fields]
-        changes = f"{final}.staging-changes-{uuid.uuid4().hex[:12]}"
-        batch.select(*cols).write.mode("errorifexists").parquet(changes)  # the stream's state is computed once
-        updates = spark.read.schema(self.schema).parquet(changes)
-        prev = latest_version(spark, self.path, before=batch_id)
+        current = {r.bucket: r for r in read_latest(spark, self.path, MANIFEST, before=batch_id).collect()}
+        buckets = next((r.buckets for r in current.values()), self.buckets)
+        changes = f"{final}.staging-changes-{mark}"
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int").alias("bucket")
+        batch.select(*cols, bucket).write.mode("errorifexists").parquet(changes)  # the stream's state is computed once
+        if path_exists(spark, final):  # published before a stop; the folders it replaced may be gone
+            remove_own_dir(spark, changes)
+            return
+        updates = spark.read.parquet(changes)
+        touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
         merged = updates
-        if prev is not None:
-            old = spark.read.schema(self.schema).parquet(prev)
-            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols).unionByName(updates)
-        staging = f"{final}.staging-{uuid.uuid4().hex[:12]}"
-        merged.repartition(*self.keys).sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(staging)
+        replaced = [current[b].folder for b in touched if b in current]
+        if replaced:
+            old = spark.read.schema(self.schema).parquet(*replaced)
+            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols, bucket).unionByName(updates)
+        rows = f"{self.path}/rows/{_version_name(batch_id)}-{mark}"
+        merged.repartition("bucket").sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket").parquet(rows)
+        manifest = {b: r.folder for b, r in current.items()} | {b: f"{rows}/bucket={b}" for b in touched}
+        staging = f"{final}.staging-{mark}"
+        spark.createDataFrame([(b, folder, buckets) for b, folder in manifest.items()], MANIFEST).coalesce(1).write.parquet(staging)
         published = _publish_once(spark, staging, final)
         remove_own_dir(spark, changes)
         if not published:
+            remove_own_dir(spark, rows)
             return
-        for old_path in self._written:
-            remove_own_dir(spark, old_path)
-        self._written = [final]
+        for folder in {*replaced} & {*self._written}:
+            remove_own_dir(spark, folder)
+        self._written = [x for x in self._written if x not in replaced] + [manifest[b] for b in touched]
 
 
 def run_until_caught_up(

@@ -47,6 +47,27 @@ def test_stream_survives_a_stop_before_the_commit(spark, small_root, tmp_path, s
     assert resumed == bag(stream(spark, str(root), str(tmp_path / "fresh")).collect())
 
 
+def test_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    root, table = tmp_path / "in", tmp_path / "out" / "table"
+
+    def deliver(rows: list[tuple], name: str) -> dict[int, tuple]:
+        """Run the stream over the rows so far; returns each bucket's folder with its files."""
+        data = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, seconds long")
+        data.selectExpr("user_id", "movie_id", "rating", "timestamp_seconds(seconds) as rated_at").coalesce(1).write.parquet(str(tmp_path / name))
+        os.makedirs(root / "ratings.parquet", exist_ok=True)
+        shutil.copy(glob.glob(str(tmp_path / name / "part-*"))[0], root / "ratings.parquet" / f"{name}.parquet")
+        found = jobs.latest_ratings_stream(spark, str(root), str(tmp_path / "out"))
+        current.append({(r.user_id, r.movie_id): r.rating for r in found.collect()})
+        newest = sorted(glob.glob(f"{table}/batch=*"))[-1]
+        return {r.bucket: (r.folder, sorted(os.listdir(r.folder))) for r in spark.read.parquet(newest).collect()}
+
+    current: list[dict] = []
+    before = deliver([(user, 1, 3.0, 100) for user in range(500)], "first")
+    after = deliver([(7, 1, 5.0, 200), (8, 1, 1.0, 50), (7, 2, 4.0, 10)], "second")  # the call is a restart
+    assert len(before) > 40 and 1 <= sum(before[b] != after[b] for b in before) <= 3
+    assert current[1] == current[0] | {(7, 1): 5.0, (7, 2): 4.0}
+
+
 def test_chain_of_nodes_is_one_component(spark):
     chain = spark.range(3000).selectExpr("(id * 7919) % 3001 as a", "((id + 1) * 7919) % 3001 as b")
     found = connected_components(chain).collect()
