@@ -157,7 +157,8 @@ def _compared(docs: DataFrame, items: DataFrame, schema: str, result: Callable[[
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that are not contaminated by ``benchmark``."""
-    return check(docs, benchmark).where(~F.col("overlap.contaminated")).drop("overlap")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return check(rows, benchmark).where(~F.col("overlap.contaminated")).select("row.*")
 
 
 def benchmark_overlap_job(spark: SparkSession, root: str) -> DataFrame:

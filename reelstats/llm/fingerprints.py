@@ -88,6 +88,8 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
+#: A missing id comes after all others.
+LOWEST = -(2**63)
 RESULT = pa.schema(
     [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
      ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
@@ -125,7 +127,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     count = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = F.array(*[F.lit(k / count) for k in range(count + 1)])
-    firsts = docs.agg(F.percentile_approx("doc_id", steps, F.lit(100 * count)), F.max("doc_id")).first()
+    ids = F.coalesce("doc_id", F.lit(LOWEST))
+    firsts = docs.agg(F.percentile_approx(ids, steps, F.lit(100 * count)), F.max(ids)).first()
     splits = np.unique(np.array([*(firsts[0] or []), *([] if firsts[1] is None else [firsts[1]])], dtype=np.int64))
 
     def start():
@@ -144,12 +147,12 @@ def _grouped(made: DataFrame, splits: np.ndarray) -> DataFrame:
     """Rows by group and descending id; ``splits`` are ids, each the highest of its group."""
     @F.pandas_udf("array<struct<group: int, guest: boolean>>")
     def groups(ids: pd.Series) -> pd.Series:
-        known = ids.to_numpy(dtype=np.float64, na_value=-np.inf) if ids.isna().any() else ids.to_numpy()
+        known = ids.to_numpy()
         own = np.searchsorted(splits, known)
         first = (own < len(splits)) & (splits[np.minimum(own, len(splits) - 1)] == known) if len(splits) else own < 0
         return pd.Series([[{"group": k, "guest": False}] + [{"group": (k + 1) % len(splits), "guest": True}] * bool(f) for k, f in zip(own.tolist(), first.tolist())])
 
-    dealt = made.select(F.explode(groups("doc_id")).alias("to"), "doc_id", "text", "print").select("to.*", "doc_id", "text", "print")
+    dealt = made.select(F.explode(groups(F.coalesce("doc_id", F.lit(LOWEST)))).alias("to"), "doc_id", "text", "print").select("to.*", "doc_id", "text", "print")
     return dealt.repartition("group").sortWithinPartitions("group", "guest", F.desc_nulls_last("doc_id"), "text")
 
 

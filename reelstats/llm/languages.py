@@ -55,13 +55,12 @@ class Model:
         return np.stack([spectrum(x) for x in texts]) @ self.landmarks.T @ self.weights
 
 
-def fit(texts: list[str], languages: list[str]) -> Model:
-    """Learn from labelled texts; the first ``LANDMARKS`` of each language are landmarks."""
+def fit(seen: np.ndarray, languages: list[str]) -> Model:
+    """Learn from the spectra of labelled texts; the first ``LANDMARKS`` of each language are landmarks."""
     names = sorted(set(languages))
     if not names:
         return Model([], np.zeros((0, SLOTS), np.float32), np.zeros((0, 0), np.float32))
     label = np.array([names.index(x) for x in languages])
-    seen = np.stack([spectrum(x) for x in texts])
     marks = seen[np.concatenate([np.flatnonzero(label == k)[:LANDMARKS] for k in range(len(names))])]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     useful = values > 1e-6 * values[-1]
@@ -76,18 +75,29 @@ def fit(texts: list[str], languages: list[str]) -> Model:
 
 
 def sample(docs: DataFrame) -> DataFrame:
-    """At most ``PER_LANGUAGE`` documents of each language, chosen by a hash of their ids."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """``lang, name, bits`` of at most ``PER_LANGUAGE`` documents of each language, chosen by a hash of their ids.
+
+    The choice sees ids alone. Only the chosen texts are then read, and each becomes the bits of its
+    spectrum where it is: 2 KB, however long it is.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    return known.select("text", "lang", F.row_number().over(order).alias("_n")).where(F.col("_n") <= PER_LANGUAGE).drop("_n")
+    own = F.struct(F.xxhash64("doc_id").alias("hash"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("_name"))
+    chosen = known.select("lang", own.alias("_name")).withColumn("_n", order).where(F.col("_n") <= PER_LANGUAGE).drop("_n").distinct()
+
+    @F.pandas_udf("binary")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(spectrum(text) > 0).tobytes() for text in texts], dtype=object)
+
+    found = known.select("lang", own.alias("_name"), "text").join(chosen, ["lang", "_name"])
+    return found.select("lang", F.col("_name.hash").alias("name"), bits("text").alias("bits"))
 
 
 def train(docs: DataFrame) -> Model:
     """Fit a model on a bounded ``sample`` of labelled documents."""
-    rows = sorted(map(tuple, sample(docs).collect()))
-    rng = np.random.default_rng(0)
-    rows = [rows[k] for k in rng.permutation(len(rows))]
-    return fit([text for text, _ in rows], [lang for _, lang in rows])
+    rows = sorted(sample(docs).collect(), key=lambda r: (r.name, r.lang, bytes(r.bits)))
+    seen = np.array([np.unpackbits(np.frombuffer(r.bits, dtype=np.uint8)) for r in rows], dtype=np.float32).reshape(len(rows), SLOTS)
+    return fit(seen / np.sqrt(np.maximum(1, seen.sum(axis=1, keepdims=True))), [r.lang for r in rows])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -7,6 +7,9 @@ documents are summed to combinations first, and only those few rows are scaled a
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +75,16 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells
 
 
+def unmet(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01) -> DataFrame:
+    """Rows ``margin, value, target, share`` of the targets that raked ``cells`` miss by more than ``tolerance``."""
+    total, rows = F.lit(cells.agg(F.sum("weight")).first()[0] or 1.0), []
+    for margin, target in targets.items():
+        shares = cells.groupBy(margin).agg((F.sum("weight") / total).alias("share"))
+        both = target.join(shares, margin, "left").select(F.lit(margin).alias("margin"), F.col(margin).alias("value"), "target", F.coalesce("share", F.lit(0.0)).alias("share"))
+        rows.append(both.where(F.abs(F.col("share") - F.col("target")) > tolerance))
+    return reduce(DataFrame.union, rows)
+
+
 def with_probability(cells: DataFrame, share: float) -> DataFrame:
     """``cells`` with the ``probability`` that draws ``share`` of all ``tokens`` in proportion to ``weight``.
 
@@ -88,20 +101,31 @@ def with_probability(cells: DataFrame, share: float) -> DataFrame:
     return cells.withColumn("probability", F.least(F.lit(1.0), wanted * scale / F.col("tokens")))
 
 
-def mix(docs: DataFrame, power: float = FLATTEN, seed: int = 0, share: float = DRAWN) -> DataFrame:
+def mix(
+    docs: DataFrame, power: float = FLATTEN, seed: int = 0, share: float = DRAWN, targets: dict[str, dict[str, float]] | None = None
+) -> DataFrame:
     """``docs`` with ``topic``, ``n_words``, ``probability`` and ``drawn``.
 
-    Each source, language and topic has a target share of the drawn words (see ``flat_targets``).
+    Each source, language and topic has a target share of the drawn words. ``targets`` gives them by column
+    and value, such as ``{"lang": {"en": 0.7, "de": 0.3}}``; values that it leaves out aren't drawn, and a
+    column that it leaves out gets ``flat_targets``. Targets that can't all be met are logged as a warning.
+    Documents that already have a ``topic`` keep it; others get one by the words they hold.
     A document is drawn with the probability that gives its combination the raked weight, scaled so that
     ``share`` of all words is drawn; a combination too small for its weight is drawn whole. Draws depend on the id and ``seed`` alone. A missing source or
     language is a value of its own, a missing text has no words and the probability of its combination.
     """
-    described = docs.withColumns({"n_words": F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), "topic": topic_of(F.coalesce("text", F.lit("")))})
+    described = docs.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)))
+    if "topic" not in docs.columns:
+        described = described.withColumn("topic", topic_of(F.coalesce("text", F.lit(""))))
     keys = {m: F.coalesce(F.col(m).cast("string"), F.lit("")).alias(m) for m in MARGINS}
     cells = described.groupBy(*keys.values()).agg(F.sum(F.col("n_words") + 1).alias("tokens"))
     store = Materializer(docs.sparkSession, "mixing")
     cells = store.save(cells)
-    raked = rake(cells, {m: flat_targets(cells, m, power) for m in MARGINS})
+    spark, given = docs.sparkSession, targets or {}
+    tables = {m: spark.createDataFrame(list(given[m].items()), f"{m} string, target double") if m in given else flat_targets(cells, m, power) for m in MARGINS}
+    raked = rake(cells, tables)
+    if given and (missed := unmet(raked, tables).limit(20).collect()):
+        logging.getLogger(__name__).warning("targets that can't be met: %s", [tuple(r) for r in missed])
     rates = with_probability(raked, share).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "probability")
     same = [keys[m] == F.col(f"_{m}") for m in MARGINS]
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / float(2**53)

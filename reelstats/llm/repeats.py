@@ -123,7 +123,7 @@ def copies(docs: DataFrame) -> DataFrame:
     """Ids of documents whose whole text also belongs to a document with a smaller id."""
     texts = docs.select("doc_id", F.md5("text").alias("digest"))
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return texts.join(first, "digest").where("doc_id > first").select("doc_id")
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
 
 
 def repeated_windows(docs: DataFrame, copied: DataFrame) -> DataFrame:
@@ -159,7 +159,8 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
 
     A word is removed if any ``WINDOW`` consecutive words around it also stand in a document with a
     smaller id. What is kept is judged on the input, joined by single spaces and digested as UTF-8.
-    A null text has no words. ``doc_id`` tells documents apart; rows without one lose nothing.
+    A null text has no words. ``doc_id`` tells documents apart: a row that comes twice gives two equal rows, and rows
+    without an id lose nothing.
     """
     store = Materializer(docs.sparkSession, "copies")
     copied = store.save(copies(docs))
@@ -169,7 +170,7 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
         return rows.select("doc_id", rest.alias("x")).select("doc_id", "x.n_words", "x.n_removed", F.sha2("x.kept", 256).alias("kept_sha256"))
 
     changed = stripped(repeated_windows(docs, copied))
-    changed = changed.select("doc_id", F.struct("n_removed", "kept_sha256").alias("changed"))
+    changed = changed.groupBy("doc_id").agg(F.max(F.struct("n_removed", "kept_sha256")).alias("changed"))
     every = stripped(docs.select("doc_id", "text", F.lit(None).cast("array<int>").alias("removed")))
     whole = F.struct(F.col("n_words").alias("n_removed"), F.sha2(F.lit(""), 256).alias("kept_sha256"))
     gone = F.when(F.col("copied") & (F.col("n_words") >= WINDOW), whole)

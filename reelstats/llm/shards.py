@@ -21,16 +21,16 @@ Tree = dict[str, "Tree"] | float
 SLOT_GROUPS = 1024
 
 
-def tree_of(shards: int, regions: int = 2, racks: int = 2, per_rack: int = 2) -> dict[str, Tree]:
-    """Equal shards named by number, in full regions as far as they go.
+def tree_of(shards: int, founded: int | None = None, racks: int = 2, per_rack: int = 2) -> dict[str, Tree]:
+    """Equal shards named by number: the ``founded`` first ones in regions, all by default.
 
-    Each further shard forms a region of its own, so that the tree of one more shard keeps every
+    Each shard added later forms a region of its own, so that the tree of one more shard keeps every
     older subtree and its weight, and only the new shard receives documents.
     """
     tree: dict[str, Tree] = {}
     for n in range(shards):
         region, rest = divmod(n, racks * per_rack)
-        if region < regions and (region + 1) * racks * per_rack <= shards:
+        if n < (shards if founded is None else founded):
             tree.setdefault(f"region{region}", {}).setdefault(f"rack{rest // per_rack}", {})[str(n)] = 1.0
         else:
             tree[f"own{n}"] = {"rack0": {str(n): 1.0}}
@@ -85,12 +85,13 @@ def number_rows(rows: DataFrame, group: str, order: list[str], into: str) -> Dat
     return dealt.withColumn("_own", own).join(offsets, [group, "_part"]).withColumn(into, F.col("_own") + F.col("_offset")).drop("_part", "_own", "_offset")
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, founded: int | None = None) -> DataFrame:
     """``docs`` with its shard and its place there.
 
     Adds ``size`` (bytes of text and 1), ``text_crc32``, ``law`` ("key": only the id and the number
     of shards decide), ``shard``, ``slot`` (from 0 without gaps in each shard) and ``grown_shard``,
-    the shard with one more of them. Columns of these names are replaced. A null id is a key like
+    the shard with one more of them. A collection that has grown since it was first sharded needs its
+    first number of shards as ``founded``, or documents move between old shards. Columns of these names are replaced. A null id is a key like
     any other; a null text has no bytes.
     """
     text, key = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))
@@ -99,8 +100,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
             "size": F.octet_length(text).cast("long") + 1,
             "text_crc32": F.crc32(text),
             "law": F.lit("key"),
-            "shard": shard_of(key, tree_of(shards)).cast("int"),
-            "grown_shard": shard_of(key, tree_of(shards + 1)).cast("int"),
+            "shard": shard_of(key, tree_of(shards, founded)).cast("int"),
+            "grown_shard": shard_of(key, tree_of(shards + 1, founded or shards)).cast("int"),
         }
     )
     return number_rows(placed, "shard", ["doc_id", "text_crc32"], "slot")

@@ -135,6 +135,14 @@ def test_shards_take_rows_only_into_a_new_one_and_number_them(spark):
     assert shards.assign_shards(docs.limit(0), 8).count() == 0
 
 
+@pytest.mark.parametrize("founded", [1, 3, 8])
+def test_no_step_of_growth_moves_rows_between_old_shards(spark, founded):
+    keys = spark.range(400).selectExpr("cast(id as string) as key")
+    steps = [shards.shard_of(keys.key, shards.tree_of(n, founded)).cast("int").alias(f"n{n}") for n in range(founded, 21)]
+    for row in keys.select(*steps).collect():
+        assert all(new in (old, n) for n, (old, new) in enumerate(zip(row, row[1:], strict=False), founded))
+
+
 def test_changed_weight_moves_rows_only_between_changed_subtrees(spark):
     docs = spark.range(5000).selectExpr("cast(id as string) as key")
     old = {"r1": {"k1": {"a": 1.0, "b": 1.0}, "k2": {"c": 1.0, "d": 1.0}}, "r2": {"k1": {"e": 1.0, "f": 1.0}}}
@@ -167,6 +175,23 @@ def test_raking_settles_where_targets_contradict_one_another(spark):
     assert {(r.lang, r.source): r.weight for r in rows} == pytest.approx({("is", "a"): 0.3, ("en", "a"): 0, ("en", "b"): 0.7}, abs=1e-3)
 
 
+def test_drawn_words_have_the_given_shares(spark):
+    rng = random.Random(9)
+    rows = [(k, "word " * rng.randint(1, 9), rng.choice(["en", "en", "de"]), rng.choice("aab"), rng.choice(["law", "art"])) for k in range(20_000)]
+    targets = {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.4, "b": 0.6}, "topic": {"law": 0.7, "art": 0.3}}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    drawn = mixing.mix(docs, share=0.3, targets=targets).where("drawn").collect()
+    total = sum(r.n_words for r in drawn)
+    for column, shares in targets.items():
+        sums = Counter()
+        for r in drawn:
+            sums[r[column]] += r.n_words / total
+        assert sums == pytest.approx(shares, abs=0.03)
+    wrong = {"lang": spark.createDataFrame([("en", 0.9), ("xx", 0.1)], "lang string, target double")}
+    cells = spark.createDataFrame([("en", 1.0)], "lang string, weight double")
+    assert [tuple(r) for r in mixing.unmet(cells, wrong).orderBy("value").collect()] == [("lang", "en", 0.9, 1.0), ("lang", "xx", 0.1, 0.0)]
+
+
 def test_mix_draws_by_probability_and_handles_odd_rows(spark):
     docs = table(spark, [f"word {k}" for k in range(3000)] + ODD)
     rows = mixing.mix(docs).collect()
@@ -223,6 +248,23 @@ def test_fingerprints_follow_shared_text(spark, texts):
     assert fingerprints.fingerprint_edits(table(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_that_come_twice_and_rows_without_ids(spark):
+    passage = " ".join(f"w{k}" for k in range(60))
+    docs = table(spark, [passage + " a", passage + " b", passage + " b"])
+    found = repeats.strip_repeats(docs.union(docs)).collect()
+    assert Counter((r.doc_id, r.n_removed) for r in found) == {(0, 0): 2, (1, 60): 2, (2, 61): 2}
+    nameless = docs.withColumn("doc_id", languages.F.lit(None).cast("long"))
+    assert fingerprints.fingerprint_edits(nameless).count() == 3
+
+
+def test_stages_keep_columns_of_the_names_they_use(spark, small_root):
+    used = ("overlap", "language", "topic", "drawn", "n_words", "probability")
+    docs = spark.read.parquet(f"{small_root}/documents.parquet").selectExpr("*", *[f"'own' as {c}" for c in used])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_root)
+        assert kept.columns == docs.columns and {r.topic + r.overlap + r.language for r in kept.collect()} == {"ownownown"}, name
+
+
 def test_equal_passages_share_names_at_any_offset():
     rng = random.Random(4)
     passage = " ".join(prose(rng, 400))
