@@ -26,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = languages.train(languages.held_out(docs).where(~F.col("held_out")))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = languages.identify(docs, model).where((F.col("language.lang_pred") != languages.UNKNOWN) & (F.col("language.score") >= RESEMBLES))
-    return known.select(docs.columns)
+    rows = languages.identify(docs.select(F.struct("*").alias("row"), "text"), model)
+    return rows.where((F.col("language.lang_pred") != languages.UNKNOWN) & (F.col("language.score") >= RESEMBLES)).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def keep_clear_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def draw_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
-    return mixing.mix(docs).where("drawn").select(docs.columns)
+    return mixing.mix(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang", "source")).where("drawn").select("row.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
