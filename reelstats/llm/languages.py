@@ -77,7 +77,7 @@ def fit(seen: np.ndarray, languages: list[str]) -> Model:
 def sample(docs: DataFrame) -> DataFrame:
     """``lang, name, bits`` of at most ``PER_LANGUAGE`` documents of each language, chosen by a hash of their ids.
 
-    The choice sees ids alone. Only the chosen texts are then read, and each becomes the bits of its
+    The choice sees ids alone. These few go to the tasks, where each chosen text becomes the bits of its
     spectrum where it is: 2 KB, however long it is.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -89,7 +89,7 @@ def sample(docs: DataFrame) -> DataFrame:
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series([np.packbits(spectrum(text) > 0).tobytes() for text in texts], dtype=object)
 
-    found = known.select("lang", own.alias("_name"), "text").join(chosen, ["lang", "_name"])
+    found = known.select("lang", own.alias("_name"), "text").join(F.broadcast(chosen), ["lang", "_name"])
     return found.select("lang", F.col("_name.hash").alias("name"), bits("text").alias("bits"))
 
 
