@@ -116,8 +116,8 @@ def overlap(text: str | None, items: list[tuple[int, str | None]]) -> tuple:
     return len(words), len(hit), len(met), digest, len(hit) > 0 and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("block_bytes", [10**9, 900])
-def test_benchmark_passages_are_found_in_full(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("filter_bits", [decontaminate.FILTER_BITS, 64])
+def test_benchmark_passages_are_found_in_full(spark, monkeypatch, filter_bits):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(12)]
     items = [(k, " ".join(rng.choice(words) for _ in range(rng.choice([1, 5, 12, 13, 14, 40])))) for k in range(25)]
@@ -127,7 +127,7 @@ def test_benchmark_passages_are_found_in_full(spark, monkeypatch, block_bytes):
         passage = rng.choice(items)[1] or ""
         cut = passage.split()[rng.randint(0, 3) :]
         texts.append(" ".join([*(f"f{rng.randint(0, 99)}" for _ in range(rng.randint(0, 300))), *cut, "End."]))
-    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(decontaminate, "FILTER_BITS", filter_bits)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = table(spark, texts)
     found = {r.doc_id: tuple(r.overlap) for r in decontaminate.check(docs, benchmark).collect()}
