@@ -8,6 +8,7 @@ last round a symbol covers about eight words.
 
 A window can only repeat elsewhere if all symbols that it determines do. Spark finds the symbols
 that several documents share; the few windows without any other symbol are then compared themselves.
+Two windows count as equal if their 128-bit names are.
 """
 
 from __future__ import annotations
@@ -97,12 +98,13 @@ def marks(texts: list[str | None]) -> list[tuple[np.ndarray]]:
     return [(np.unique(part if enough else part[:0]).view(np.int64),) for part, enough in zip(parts, long, strict=True)]
 
 
-def windows(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and name of each window whose symbols are all ``shared``."""
+def windows(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and 128-bit name, in two halves, of each window whose symbols are all ``shared``."""
     name, low, high, whole, proper, _ = _marks([text])
     alone = ~np.isin(name, np.asarray(shared, dtype=np.int64).view(np.uint64))
     at = np.flatnonzero(proper & _without_range(low[alone], high[alone], len(whole)))
-    return at - 1, whole[at].view(np.int64)
+    second = runs(mix(_named(text)[3] ^ _ODD), WINDOW)
+    return at - 1, whole[at].view(np.int64), second[at - 1].view(np.int64)
 
 
 def without(text: str | None, removed: np.ndarray | None) -> tuple[int, int, str]:
@@ -142,13 +144,13 @@ def repeated_windows(docs: DataFrame, copied: DataFrame) -> DataFrame:
     shared = store.save(marked.join(spread, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("shared")))
     store.release(keep=1)
 
-    of_text = per_row("at array<int>, window array<long>", windows)("text", "shared")
+    of_text = per_row("at array<int>, window array<long>, second array<long>", windows)("text", "shared")
     texts = docs.select("doc_id", "text").join(shared, "doc_id").select("doc_id", "text", of_text.alias("x"))
     texts = store.save(texts.select("doc_id", "text", "x.*").where(F.size("at") > 0))
-    found = texts.select("doc_id", F.inline(F.arrays_zip("at", "window")))
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    first = store.save(first.select("window", "first"))
-    later = found.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
+    found = texts.select("doc_id", F.inline(F.arrays_zip("at", "window", "second")))
+    first = found.groupBy("window", "second").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = store.save(first.select("window", "second", "first"))
+    later = found.join(first, ["window", "second"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
     removed = store.save(texts.select("doc_id", "text").join(later, "doc_id"))
     store.release(keep=1)
     return removed
