@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +16,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def free_memory() -> None:
+    """Give memory of past Arrow batches back to the system, which a task would otherwise keep for later ones."""
+    pa.default_memory_pool().release_unused()
+
+
 #: Characters of text that a function of several texts gets at once, or else one text.
 AT_ONCE = 500_000
 
@@ -48,7 +54,10 @@ def per_texts(schema: str, start: Callable[[], Callable[[list[str | None]], list
                 if size >= AT_ONCE or k == len(texts):
                     rows += of(texts[first:k])
                     first, size = k, 0
-            yield pd.DataFrame(rows, columns=fields, dtype=object)
+            result = pd.DataFrame(rows, columns=fields, dtype=object)
+            del column, texts, rows
+            free_memory()
+            yield result
 
     return F.pandas_udf(run, schema).asNondeterministic()
 

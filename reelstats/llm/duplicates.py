@@ -50,7 +50,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 def _sketch(text: str | None) -> tuple:
     every = shingles(text)
-    return len(every), hashlib.blake2b(every.tobytes(), digest_size=16).digest(), every[:KEPT]
+    return len(every), hashlib.blake2b(every.tobytes(), digest_size=16).digest(), every[:KEPT].copy()  # a slice would keep the whole set in memory
 
 
 def _keys(sketch: Column, size: Column) -> Column:

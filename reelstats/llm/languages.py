@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelstats.llm.columns import documents
+from reelstats.llm.columns import documents, free_memory
 
 #: Learned from at most so many documents of each language, of which so many are landmarks.
 PER_LANGUAGE, LANDMARKS = 400, 40
@@ -118,6 +118,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 found = model.scores([texts.iloc[k] for k in rows])
                 names[rows] = np.array(model.languages, dtype=object)[found.argmax(axis=1)]
                 scores[rows] = np.clip((found.max(axis=1) + 1) / 2, 0, 1)
+            del texts
+            free_memory()
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     column: Callable = F.pandas_udf(run, "lang_pred string, score double").asNondeterministic()
