@@ -4,12 +4,13 @@ Every job takes the folder of the source tables and an output folder. State
 and progress live in ``<out>/_checkpoints``; calling a job again with the same
 output folder resumes where it stopped, with no row lost or written twice.
 Results that are whole-table aggregates are published per micro-batch as a
-snapshot (``<out>/result/batch=<id>``); appended rows go to Spark's
+snapshot (``<out>/<name>/batch=<id>``); appended rows go to Spark's
 exactly-once file sink (``<out>/rows``).
 
 No job drops late rows: a rating counts in its event-time day, week or session
-however late it arrives, so aggregations run without a watermark and keep their
-state in the state store.
+however late it arrives, so aggregations run without a watermark. State with a row
+per user, movie or session lives in bucketed tables under the output folder, the rest
+in the state store.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from reelstats.functions.columns import utc_day
 from reelstats.plans.genres import genre_rating_stats
 from reelstats.session import new_run_dir
 from reelstats.sources import lines, tables
-from reelstats.streaming.sinks import SnapshotSink, UpsertSink, read_buckets, read_latest, run_until_caught_up, table_stream
+from reelstats.streaming.sinks import MergeSink, SnapshotSink, read_buckets, read_latest, run_until_caught_up, table_stream
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 QUARANTINE_LINES = ["drop_file", "line_no", "line"]
@@ -46,6 +47,10 @@ def _snapshot(df: DataFrame, out: str, name: str, transform, mode: str = "comple
     )
 
 
+def _merged(df: DataFrame, out: str, name: str, sink):
+    return df.writeStream.option("checkpointLocation", _ckpt(out, name)).foreachBatch(sink)
+
+
 def ratings_ingest(
     spark: SparkSession,
     root: str,
@@ -327,22 +332,21 @@ def latest_ratings_stream(
 ) -> DataFrame:
     """Upsert each user's current rating per movie into a table keyed by (user_id, movie_id).
 
-    The state keeps ``max(struct(rated_at, rating))`` per pair, so a late row with
-    an older time never wins and a repeated row changes nothing; update mode
-    emits only the pairs a micro-batch changed, and they replace their keys.
+    The table itself is the state: each micro-batch merges its rows with the stored rows of the buckets it
+    touches by ``max(struct(rated_at, rating))``, so a late row with an older time never wins and a repeated
+    row changes nothing.
     """
-    current = (
-        table_stream(spark, root, "ratings", max_files_per_trigger)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("m"))
-        .select("user_id", "movie_id", F.col("m.rating").alias("rating"), F.col("m.rated_at").alias("rated_at"))
-    )
-    writer = (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", _ckpt(out, "table"))
-        .foreachBatch(UpsertSink(f"{out}/table", ["user_id", "movie_id"], LATEST_SCHEMA))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("bucket", "user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("m"))
+        return newest.select("bucket", "user_id", "movie_id", "m.*")
+
+    sink = MergeSink(f"{out}/table", ["user_id", "movie_id"], LATEST_SCHEMA, merge)
+    run_until_caught_up(
+        spark,
+        _merged(table_stream(spark, root, "ratings", max_files_per_trigger), out, "table", sink),
+        state_partitions=state_partitions,
     )
-    run_until_caught_up(spark, writer, state_partitions=state_partitions)
     return read_buckets(spark, f"{out}/table", LATEST_SCHEMA)
 
 

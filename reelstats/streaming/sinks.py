@@ -82,61 +82,75 @@ BUCKETS = 64
 
 
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current rows of a keyed table written by ``UpsertSink``; an empty table if there is none."""
+    """The current rows of a keyed table written by ``MergeSink``; an empty table if there is none."""
     folders = [r.folder for r in read_latest(spark, path, MANIFEST).collect()]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-class UpsertSink:
-    """``foreachBatch`` writer that merges update-mode rows into a table keyed by ``keys``.
+class MergeSink:
+    """``foreachBatch`` writer that merges the rows of each batch into a table, which is all the state of its stream.
 
-    Each batch carries the full new value of every key it touches, so merging replaces those keys. The
-    table is cut into ``buckets`` by a hash of the keys; a batch rewrites the buckets that hold its keys
-    and leaves the files of all others alone. The manifest of the batch then names the current folder of
-    each bucket, and publishing it makes the whole batch visible at once. Replacing is idempotent, so a
-    replayed batch changes nothing. A table keeps the number of buckets it was started with.
+    The table is cut into ``buckets`` by a hash of ``keys``. ``merge`` gets the rows of a batch together with
+    the stored rows of the buckets they fall into, with the column ``bucket``, and returns their new rows;
+    rows of one bucket lie in one task, so grouping by ``bucket`` and more columns shuffles nothing. Buckets
+    without a row in the batch keep their files. The manifest of the batch then names the current folder of
+    each bucket, and publishing it makes the whole batch visible at once. A replayed batch finds its
+    manifest and changes nothing. A table keeps the number of buckets it was started with. ``result``, if
+    given, then publishes what it makes of the whole table.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = BUCKETS):
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        schema: T.StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        result: SnapshotSink | None = None,
+        buckets: int = BUCKETS,
+    ):
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.merge = merge
+        self.result = result
         self.buckets = buckets
         self._written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # A version published before a stop stands; the folders that it replaced may be gone.
+        if not path_exists(batch.sparkSession, f"{self.path}/{_version_name(batch_id)}"):
+            self._add(batch, batch_id)
+        if self.result:
+            self.result(read_buckets(batch.sparkSession, self.path, self.schema), batch_id)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         final = f"{self.path}/{_version_name(batch_id)}"
         mark = uuid.uuid4().hex[:12]
         cols = [f.name for f in self.schema.fields]
         current = {r.bucket: r for r in read_latest(spark, self.path, MANIFEST, before=batch_id).collect()}
         buckets = next((r.buckets for r in current.values()), self.buckets)
-        changes = f"{final}.staging-changes-{mark}"
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int").alias("bucket")
-        batch.select(*cols, bucket).write.mode("errorifexists").parquet(changes)  # the stream's state is computed once
-        if path_exists(spark, final):  # published before a stop; the folders it replaced may be gone
-            remove_own_dir(spark, changes)
-            return
-        updates = spark.read.parquet(changes)
-        touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-        merged = updates
-        replaced = [current[b].folder for b in touched if b in current]
+        both = batch.select(*cols)
+        replaced: list[str] = []
+        if current:
+            touched = [r.bucket for r in both.select(bucket).distinct().collect()]
+            replaced = [current[b].folder for b in touched if b in current]
         if replaced:
-            old = spark.read.schema(self.schema).parquet(*replaced)
-            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*cols, bucket).unionByName(updates)
+            both = both.unionByName(spark.read.schema(self.schema).parquet(*replaced))
+        merged = self.merge(both.select(*cols, bucket).repartition(buckets, "bucket")).select(*cols, "bucket")
         rows = f"{self.path}/rows/{_version_name(batch_id)}-{mark}"
-        merged.repartition("bucket").sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket").parquet(rows)
-        manifest = {b: r.folder for b, r in current.items()} | {b: f"{rows}/bucket={b}" for b in touched}
+        merged.sortWithinPartitions("bucket").write.partitionBy("bucket").parquet(rows)
+        written = {int(n.split("=")[1]): f"{rows}/{n}" for n in list_subdirs(spark, rows) if n.startswith("bucket=")}
+        manifest = {b: r.folder for b, r in current.items()} | written
         staging = f"{final}.staging-{mark}"
         spark.createDataFrame([(b, folder, buckets) for b, folder in manifest.items()], MANIFEST).coalesce(1).write.parquet(staging)
-        published = _publish_once(spark, staging, final)
-        remove_own_dir(spark, changes)
-        if not published:
+        if not _publish_once(spark, staging, final):
             remove_own_dir(spark, rows)
             return
         for folder in {*replaced} & {*self._written}:
             remove_own_dir(spark, folder)
-        self._written = [x for x in self._written if x not in replaced] + [manifest[b] for b in touched]
+        self._written = [x for x in self._written if x not in replaced] + [*written.values()]
 
 
 def run_until_caught_up(

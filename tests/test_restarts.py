@@ -47,6 +47,15 @@ def test_stream_survives_a_stop_before_the_commit(spark, small_root, tmp_path, s
     assert resumed == bag(stream(spark, str(root), str(tmp_path / "fresh")).collect())
 
 
+WITHOUT_STATE = [jobs.latest_ratings_stream]
+
+
+@pytest.mark.parametrize("stream", WITHOUT_STATE, ids=lambda f: f.__name__)
+def test_stream_keeps_its_rows_in_tables_not_in_executor_memory(spark, small_root, tmp_path, stream):
+    assert stream(spark, small_root, str(tmp_path / "out")).count()
+    assert glob.glob(f"{tmp_path}/out/_checkpoints/*/commits/0") and not glob.glob(f"{tmp_path}/out/_checkpoints/*/state/*")
+
+
 def test_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     root, table = tmp_path / "in", tmp_path / "out" / "table"
 
