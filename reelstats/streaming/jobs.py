@@ -219,8 +219,13 @@ def genre_rating_stats_stream(
     return read_latest(spark, f"{out}/result", GENRE_STATS_SCHEMA)
 
 
-SHARE_STATE_SCHEMA = "s double, k long"
-SHARE_CHANGE_SCHEMA = "user_id long, new_user int, was_above int, is_above int"
+USER_SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("s", T.DoubleType()),
+        T.StructField("k", T.LongType()),
+    ]
+)
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("n_users", T.LongType()),
@@ -230,49 +235,6 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _user_transitions(threshold: float):
-    """Per-user state function: add the batch's ratings to (sum, count) and report
-    whether the user is new and whether their mean crossed ``threshold``."""
-    import pandas as pd
-
-    def step(key, batches, state):
-        s, k, new_user = 0.0, 0, 1
-        if state.exists:
-            s, k = state.get
-            new_user = 0
-        was = int(k > 0 and s / k > threshold)
-        for pdf in batches:
-            r = pdf["rating"].dropna()
-            s += float(r.sum())
-            k += int(r.count())
-        now = int(k > 0 and s / k > threshold)
-        state.update((s, k))
-        if new_user or was != now:
-            yield pd.DataFrame({"user_id": [key[0]], "new_user": [new_user], "was_above": [was], "is_above": [now]})
-
-    return step
-
-
-class _TotalsSink:
-    """Adds each micro-batch's user transitions to the running totals, one version per batch id."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = read_latest(spark, self.path, TOTALS_SCHEMA, before=batch_id).select("n_users", "n_above")
-        delta = batch.agg(
-            F.coalesce(F.sum("new_user"), F.lit(0)).cast("long").alias("n_users"),
-            F.coalesce(F.sum(F.col("is_above") - F.col("was_above")), F.lit(0)).cast("long").alias("n_above"),
-        )
-        totals = prev.unionByName(delta).agg(
-            F.sum("n_users").cast("long").alias("n_users"), F.sum("n_above").cast("long").alias("n_above")
-        )
-        share = F.try_divide(F.col("n_above").cast("double"), F.col("n_users").cast("double")) * F.lit(100.0)
-        SnapshotSink(self.path, lambda df: df.select("n_users", "n_above", share.alias("percentage")))(totals, batch_id)
-
-
 def share_of_users_above_stream(
     spark: SparkSession,
     root: str,
@@ -283,34 +245,26 @@ def share_of_users_above_stream(
 ) -> DataFrame:
     """Percentage of users whose mean rating is above ``threshold``, kept current.
 
-    Each user's (sum, count) lives in the state store; a micro-batch emits a row
-    only for a user who is new or whose mean crossed the threshold, and the sink
-    adds those changes to a one-row totals table (one version per batch id). The
-    work per micro-batch follows the users it touched, not all users.
+    ``<out>/users`` keeps the sum and number of each user's ratings. A micro-batch adds its ratings
+    there and then publishes the new totals as a one-row version in ``<out>/totals``.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    changes = (
-        table_stream(spark, root, "ratings", max_files_per_trigger)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "rating")
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            _user_transitions(threshold),
-            SHARE_CHANGE_SCHEMA,
-            SHARE_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    writer = (
-        changes.writeStream.outputMode("append")
-        .option("checkpointLocation", _ckpt(out, "result"))
-        .foreachBatch(_TotalsSink(f"{out}/result"))
-    )
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", "user_id").agg(F.sum("s").alias("s"), F.sum("k").alias("k"))
+
+    def totals(users: DataFrame) -> DataFrame:
+        above = F.count_if(F.try_divide("s", F.col("k").cast("double")) > threshold)
+        sums = users.agg(F.count(F.lit(1)).alias("n_users"), above.alias("n_above"))
+        share = F.try_divide(F.col("n_above").cast("double"), F.col("n_users").cast("double")) * F.lit(100.0)
+        return sums.withColumn("percentage", share)
+
+    rated = F.col("rating").isNotNull().cast("long").alias("k")
+    rows = table_stream(spark, root, "ratings", max_files_per_trigger).where(F.col("user_id").isNotNull())
+    sink = MergeSink(f"{out}/users", ["user_id"], USER_SUMS_SCHEMA, merge, SnapshotSink(f"{out}/totals", totals))
+    writer = _merged(rows.select("user_id", F.coalesce("rating", F.lit(0.0)).alias("s"), rated), out, "users", sink)
     run_until_caught_up(spark, writer, state_partitions=state_partitions)
     # One row even before the first rating: null percentage.
-    return read_latest(spark, f"{out}/result", TOTALS_SCHEMA).agg(F.max("percentage").alias("percentage"))
+    return read_latest(spark, f"{out}/totals", TOTALS_SCHEMA).agg(F.max("percentage").alias("percentage"))
 
 
 LATEST_SCHEMA = T.StructType(
