@@ -315,6 +315,10 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
+#: Sessions as they are stored: with the distinct movies, so that two sessions can still become one.
+STORED_SESSION_SCHEMA = T.StructType([*SESSION_SCHEMA.fields[:4], T.StructField("movies", T.ArrayType(T.LongType()))])
+
+
 def user_sessions(
     spark: SparkSession,
     root: str,
@@ -325,30 +329,34 @@ def user_sessions(
 ) -> DataFrame:
     """Rating sessions per user: runs of rows each at most ``gap`` after the previous.
 
-    A session window merges a row whose time is at or before the running
-    session's end (last row plus ``gap``), so a gap of exactly ``gap`` continues
-    the session and anything longer starts a new one. A late row that bridges
-    two sessions merges them.
+    A gap of exactly ``gap`` continues the session and anything longer starts a new one. ``<out>/sessions``
+    keeps all sessions; a new row is a session of its own until it is merged with those of its user, so
+    a late row that bridges two sessions makes them one.
     """
-    sessions = (
-        table_stream(spark, root, "ratings", max_files_per_trigger)
-        .where(F.col("rated_at").isNotNull())
-        .groupBy("user_id", F.session_window("rated_at", gap).alias("w"))
-        .agg(
-            F.min("rated_at").alias("session_start"),
-            F.max("rated_at").alias("session_end"),
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.collect_set("movie_id").alias("movies"),
-        )
-    )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "user_id", "session_start", "session_end", "n_ratings", F.size("movies").cast("long").alias("n_movies")
+    def merge(rows: DataFrame) -> DataFrame:
+        user = Window.partitionBy("bucket", "user_id").orderBy("session_start")
+        end = F.max("session_end").over(user.rowsBetween(Window.unboundedPreceding, -1))
+        starts = rows.withColumn("new", (F.col("session_start") > end + F.expr(f"INTERVAL {gap}")).cast("int"))
+        runs = starts.withColumn("run", F.sum(F.coalesce("new", F.lit(0))).over(user.rowsBetween(Window.unboundedPreceding, 0)))
+        return runs.groupBy("bucket", "user_id", "run").agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.array_distinct(F.flatten(F.collect_list("movies"))).alias("movies"),
         )
 
-    run_until_caught_up(spark, _snapshot(sessions, out, "result", finish), state_partitions=state_partitions)
-    return read_latest(spark, f"{out}/result", SESSION_SCHEMA)
+    rows = table_stream(spark, root, "ratings", max_files_per_trigger).where(F.col("rated_at").isNotNull()).select(
+        "user_id",
+        F.col("rated_at").alias("session_start"),
+        F.col("rated_at").alias("session_end"),
+        F.lit(1).cast("long").alias("n_ratings"),
+        F.array_compact(F.array("movie_id")).alias("movies"),
+    )
+    sink = MergeSink(f"{out}/sessions", ["user_id"], STORED_SESSION_SCHEMA, merge)
+    run_until_caught_up(spark, _merged(rows, out, "sessions", sink), state_partitions=state_partitions)
+    found = read_buckets(spark, f"{out}/sessions", STORED_SESSION_SCHEMA)
+    return found.select(*SESSION_SCHEMA.names[:4], F.size("movies").cast("long").alias("n_movies"))
 
 
 WEEKLY_SCHEMA = T.StructType(
