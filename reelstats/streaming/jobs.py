@@ -370,6 +370,17 @@ WEEKLY_SCHEMA = T.StructType(
 )
 
 
+#: About how many days of movies a task adds up to weeks.
+DAYS_AT_ONCE = 250_000
+DAY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("n_ratings", T.LongType()),
+    ]
+)
+
+
 def weekly_top_movies(
     spark: SparkSession,
     root: str,
@@ -380,31 +391,39 @@ def weekly_top_movies(
 ) -> DataFrame:
     """For each seven-day window starting at every UTC midnight, the ``k`` most rated movies.
 
-    Ties on the count go to the lower movie id. The stream counts rows per
-    (window, movie); each micro-batch ranks them per window.
+    Ties on the count go to the lower movie id. ``<out>/days`` keeps the number of rows per day and movie,
+    to which each micro-batch adds its own. The days of a movie are then added up to its windows, which are
+    ranked and published in ``<out>/top``.
     """
-    counts = (
-        table_stream(spark, root, "ratings", max_files_per_trigger)
-        .groupBy(F.window("rated_at", "7 days", "1 day").alias("w"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"))
-    )
 
-    def rank(batch: DataFrame) -> DataFrame:
-        order = Window.partitionBy("w").orderBy(F.desc("n_ratings"), F.asc("movie_id"))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", "day", "movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
+
+    def rank(days: DataFrame) -> DataFrame:
+        first = F.explode(F.sequence(F.col("day") - 6, F.col("day"))).alias("first")
+        # All days of a movie come together before a day becomes seven rows.
+        parts = days.count() // DAYS_AT_ONCE + 1
+        weeks = days.repartition(parts, "movie_id").select("movie_id", first, "n_ratings")
+        counts = weeks.groupBy("movie_id", "first").agg(F.sum("n_ratings").alias("n_ratings"))
+        order = Window.partitionBy("first").orderBy(F.desc("n_ratings"), F.asc("movie_id"))
         return (
-            batch.withColumn("rank", F.row_number().over(order))
+            counts.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select(
-                F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"),
+                F.timestamp_seconds(F.col("first") * 86400).alias("window_start"),
+                F.timestamp_seconds((F.col("first") + 7) * 86400).alias("window_end"),
                 F.col("rank").cast("int"),
                 "movie_id",
                 F.col("n_ratings").cast("long"),
             )
         )
 
-    run_until_caught_up(spark, _snapshot(counts, out, "result", rank), state_partitions=state_partitions)
-    return read_latest(spark, f"{out}/result", WEEKLY_SCHEMA)
+    day = F.unix_date(utc_day("rated_at")).cast("long").alias("day")
+    rows = table_stream(spark, root, "ratings", max_files_per_trigger).where(F.col("rated_at").isNotNull())
+    sink = MergeSink(f"{out}/days", ["day", "movie_id"], DAY_COUNTS_SCHEMA, merge, SnapshotSink(f"{out}/top", rank))
+    writer = _merged(rows.select(day, "movie_id", F.lit(1).cast("long").alias("n_ratings")), out, "days", sink)
+    run_until_caught_up(spark, writer, state_partitions=state_partitions)
+    return read_latest(spark, f"{out}/top", WEEKLY_SCHEMA)
 
 
 # Runners: each starts a fresh output folder under the session's work folder.

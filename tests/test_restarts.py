@@ -47,7 +47,7 @@ def test_stream_survives_a_stop_before_the_commit(spark, small_root, tmp_path, s
     assert resumed == bag(stream(spark, str(root), str(tmp_path / "fresh")).collect())
 
 
-WITHOUT_STATE = [jobs.latest_ratings_stream, jobs.share_of_users_above_stream, jobs.user_sessions]
+WITHOUT_STATE = [jobs.latest_ratings_stream, jobs.share_of_users_above_stream, jobs.user_sessions, jobs.weekly_top_movies]
 
 
 @pytest.mark.parametrize("stream", WITHOUT_STATE, ids=lambda f: f.__name__)
