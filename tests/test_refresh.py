@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from reelstats.operators import products
@@ -80,3 +81,18 @@ def test_pairs_in_common_with_a_very_active_group(spark):
             sums[a, b] += (a % 5) * (b % 5)
     found = products.pairs_in_common(spark.createDataFrame(rows, "g long, i long, v double"), "g", "i", "v", 2, 16).collect()
     assert {(r.a, r.b): (r.n, r.dot) for r in found} == {p: (n, sums[p]) for p, n in counts.items() if n >= 2}
+
+
+def test_tasks_return_only_pairs_with_enough_groups(monkeypatch):
+    groups = [[0, 1, 2], [0, 1, 5], [1, 5, 6], [0, 1], [2, 6]]
+    entries = [[x for x in group if x < 4] for group in groups]
+    others = [[x - 4 for x in group if x >= 4] for group in groups]
+    same = {"i": [0] * 5, "j": [0] * 5, "at": entries, "other_at": entries}
+    apart = {"i": [0] * 5, "j": [1] * 5, "at": entries, "other_at": others}
+    rows = {k: same[k] + apart[k] for k in same}
+    rows |= {name: [[1.0 + x for x in xs] for xs in rows[at]] for name, at in (("value", "at"), ("other_value", "other_at"))}
+    batch = pa.record_batch({k: pa.array(v) for k, v in rows.items()})
+    for held in (products.HELD, 2):  # few pairs are sorted, many are added up in place
+        monkeypatch.setattr(products, "HELD", held)
+        found = [tuple(r.values()) for b in products._multiply(iter([batch]), [0, 4], 4, 2) for r in b.to_pylist()]
+        assert found == [(0, 1, 3, 6.0), (1, 5, 2, 8.0)]
