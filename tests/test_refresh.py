@@ -10,7 +10,7 @@ import pytest
 
 from reelstats.operators import products
 from reelstats.operators.joins import blocked_join
-from reelstats.plans import refresh
+from reelstats.plans import pairs, refresh
 from reelstats.session import new_run_dir
 from reelstats.sources import lines, tables
 from tests.conftest import bag
@@ -96,3 +96,9 @@ def test_tasks_return_only_pairs_with_enough_groups(monkeypatch):
         monkeypatch.setattr(products, "HELD", held)
         found = [tuple(r.values()) for b in products._multiply(iter([batch]), [0, 4], 4, 2) for r in b.to_pylist()]
         assert found == [(0, 1, 3, 6.0), (1, 5, 2, 8.0)]
+
+
+@pytest.mark.parametrize("query", [pairs.co_rated_movie_pairs_job], ids=lambda f: f.__name__)
+def test_pairs_of_movies_are_not_shuffled_to_be_added_up(spark, small_root, query):
+    plan = query(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "keys=[a#" not in plan
