@@ -98,7 +98,7 @@ def test_tasks_return_only_pairs_with_enough_groups(monkeypatch):
         assert found == [(0, 1, 3, 6.0), (1, 5, 2, 8.0)]
 
 
-@pytest.mark.parametrize("query", [pairs.co_rated_movie_pairs_job], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("query", [pairs.co_rated_movie_pairs_job, pairs.similar_movies_by_ratings_job], ids=lambda f: f.__name__)
 def test_pairs_of_movies_are_not_shuffled_to_be_added_up(spark, small_root, query):
     plan = query(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "keys=[a#" not in plan
