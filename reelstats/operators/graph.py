@@ -46,12 +46,13 @@ def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every user and movie with the smallest movie id of its connected component.
 
     ``edges`` holds ``(user_id, movie_id)`` pairs. Returns ``(user_labels, movie_labels)`` with
-    columns ``user_id, component`` and ``movie_id, component``.
+    columns ``user_id, component`` and ``movie_id, component``. Each user's movies are linked to the
+    smallest of them, so that only movies are left to connect.
     """
-    def node(kind: int, key: str):  # movies come before all users, so the smallest node is a movie
-        return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"))
-
-    labels = connected_components(edges.select(node(0, "movie_id").alias("a"), node(1, "user_id").alias("b")))
-    labels = labels.select("node.kind", "node.id", F.col("component.id").alias("component"))
-    users = labels.where("kind = 1").select(F.col("id").alias("user_id"), "component")
-    return users, labels.where("kind = 0").select(F.col("id").alias("movie_id"), "component")
+    first = edges.groupBy("user_id").agg(F.min("movie_id").alias("first"))
+    links = edges.join(first, "user_id").select("movie_id", "first").distinct()
+    labels = connected_components(links).withColumnRenamed("node", "movie_id")
+    component = F.coalesce("component", "movie_id").alias("component")  # a movie without links is its own
+    movies = edges.select("movie_id").distinct().join(labels, "movie_id", "left").select("movie_id", component)
+    users = first.withColumnRenamed("first", "movie_id").join(movies, "movie_id").select("user_id", "component")
+    return users, movies
