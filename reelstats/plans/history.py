@@ -9,24 +9,31 @@ from reelstats.sources import tables
 
 #: Microseconds of a span; the rows of a user or movie are ordered span by span.
 SPAN = 3_600_000_000
+#: Rows of a user or movie that are ordered as a whole.
+ORDERED_AT_ONCE = 100_000
 
 
 def with_history(ratings: DataFrame, key: str, name: str) -> DataFrame:
     """``ratings`` with ``<name>_n`` and ``<name>_mean``: number and mean of the earlier ratings of the same ``key``.
 
     A row is earlier if its time is strictly before; null ratings don't count. Rows without a key or a
-    time have no history and belong to none. Only rows of the same hour are ordered by one task. Earlier
-    hours come in as running totals, so that a movie with a large part of the log is spread over many tasks.
+    time have no history and belong to none. Of a key with many rows only those of the same hour are ordered
+    by one task. Its earlier hours come in as running totals, so that a movie with a large part of the log is
+    spread over many tasks; other keys need no totals.
     """
     at = F.unix_micros("rated_at")
-    rows = ratings.withColumn("_at", at).withColumn("_span", F.floor(at / SPAN))
-    spans = rows.where(F.col(key).isNotNull() & F.col("_span").isNotNull()).groupBy(key, "_span")
+    many = ratings.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    many = many.where(F.col("_rows") > ORDERED_AT_ONCE).select(key, F.lit(True).alias("_many"))
+    rows = ratings.join(F.broadcast(many), key, "left").withColumn("_at", at)
+    span = F.when(F.col("_many") | F.col(key).isNull(), F.floor(F.col("_at") / SPAN)).when(F.col("_at").isNotNull(), 0)
+    rows = rows.withColumn("_span", span)
+    spans = rows.where("_many and _span is not null").groupBy(key, "_span")
     spans = spans.agg(F.count("rating").alias("_n"), F.sum("rating").alias("_sum"))
     before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(key, "_span", F.sum("_n").over(before).alias("_n"), F.sum("_sum").over(before).alias("_sum"))
 
     within = Window.partitionBy(key, "_span").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_own_n", F.count("rating").over(within)).withColumn("_own_sum", F.sum("rating").over(within))
+    rows = rows.drop("_many").withColumn("_own_n", F.count("rating").over(within)).withColumn("_own_sum", F.sum("rating").over(within))
     rows = rows.join(spans, [key, "_span"], "left")
     known = F.col(key).isNotNull() & F.col("_at").isNotNull()
     n = F.when(known, F.coalesce("_n", F.lit(0)) + F.col("_own_n")).otherwise(0)
