@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.groups import tasks_for
+
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64_000_000
 
@@ -144,7 +146,8 @@ def blocked_join(small: DataFrame, big: DataFrame, small_key: str | int, big_key
     Returns the key, ``block`` (from 1, different for each row of a key), ``pairs`` (array of
     ``struct(big, small)``) and ``n_pairs``. Both sides of a key are cut into blocks, and every pair of blocks
     makes a row, so no value grows with the key. The rows of a hot key on the big side are dealt over
-    several tasks, each of which gets all small rows of the key.
+    several tasks, each of which gets all small rows of the key. They are dealt before anything else is joined to
+    them, and over as many tasks as the big side needs, so that no task sorts a whole hot key.
     """
     bk, sk = key_name(big, big_key), key_name(small, small_key)
     if max_pairs < 1:
@@ -161,10 +164,16 @@ def blocked_join(small: DataFrame, big: DataFrame, small_key: str | int, big_key
         return numbered.groupBy(*keys, "_block").agg(F.collect_list("_row").alias(name), F.any_value("_deals").alias("_deals"), F.any_value("_blocks").alias("_blocks"))
 
     plan = plan.withColumn("_blocks", F.ceil(F.col("_small") / F.col("_width")))
-    large = sides[0].join(plan, "_key").withColumn("_deal", F.pmod(F.xxhash64("_row"), "_deals"))
+    tasks = tasks_for(big)
+    deal = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_deals") - 1))
+    # Only keys with many rows are in several deals; there are few of them, however large the tables.
+    hot = plan.where(F.col("_deals") > 1).select("_key", F.col("_deals").alias("_hot"))
+    large = sides[0].join(F.broadcast(hot), "_key", "left")
+    large = large.withColumn("_deal", F.pmod(F.xxhash64("_row"), F.coalesce("_hot", F.lit(1)))).drop("_hot")
+    large = large.repartition(tasks, "_key", "_deal").join(plan.withColumn("_deal", deal).repartition(tasks, "_key", "_deal"), ["_key", "_deal"])
     large = blocks(large, "_height", ["_key", "_deal"], "_bigs").drop("_blocks")
     little = blocks(sides[1].join(plan, "_key"), "_width", ["_key"], "_smalls").withColumnRenamed("_block", "_column")
-    little = little.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.col("_deals") - 1))).drop("_deals")
+    little = little.withColumn("_deal", deal).drop("_deals").repartition(tasks, "_key", "_deal")
     pairs = F.flatten(F.transform("_bigs", lambda b: F.transform("_smalls", lambda s: F.struct(b.alias("big"), s.alias("small")))))
     block = (F.col("_block") * F.col("_deals") + F.col("_deal")) * F.col("_blocks") + F.col("_column") + 1
     joined = large.join(little, ["_key", "_deal"])
